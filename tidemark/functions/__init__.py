@@ -1 +1 @@
-"""functions"""
+"""Column functions: envelope parsing and encoding, time conversions, record text."""

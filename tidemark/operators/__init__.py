@@ -1 +1 @@
-"""operators"""
+"""DataFrame operators over change frames: typing, row kinds, reductions, rolling, heavy hitters."""

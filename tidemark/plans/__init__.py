@@ -1 +1 @@
-"""plans"""
+"""Query-level jobs: each takes (spark, folder) and returns a DataFrame."""

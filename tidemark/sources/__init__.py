@@ -1 +1 @@
-"""sources"""
+"""Readers of the landed tables, the change log, snapshots and the capture catalog."""

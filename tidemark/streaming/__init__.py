@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs: lake upsert, partial-sum counts, run helpers."""
