@@ -28,6 +28,8 @@ def _norm(v):
         return v.isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, decimal.Decimal):

@@ -432,7 +432,20 @@ SELECT line_no, bucket,
                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS part_no
 FROM g"""
 
+LINE_SCAN_SQL = "SELECT line_no, arrival, value FROM text_lines"
+
+TOPIC_SCAN_SQL = """
+SELECT topic, "partition", "offset", "timestamp", key, value FROM topic_records WHERE topic = 'app-events'"""
+
+ARRIVAL_RATE_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM change_log)
+SELECT topic, time_bucket(INTERVAL 1 MINUTE, "timestamp") AS window_start, count(*) AS messages
+FROM m GROUP BY ALL"""
+
 BY_QUERY: dict[str, str] = {
+    "line_scan": LINE_SCAN_SQL,
+    "topic_scan": TOPIC_SCAN_SQL,
+    "arrival_rate_per_minute": ARRIVAL_RATE_SQL,
     "materialize_users_mirror": MIRROR_SQL,
     "users_as_of_time": USERS_AS_OF_TIME_SQL,
     "users_to_lake": LAKE_ALL_SQL,
