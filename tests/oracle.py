@@ -28,18 +28,18 @@ def _norm(v):
         return v.isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 9)
-    if isinstance(v, dict):
+    if isinstance(v, dict) and v and all(isinstance(k, str) for k in v):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 

@@ -442,7 +442,23 @@ WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM change_log)
 SELECT topic, time_bucket(INTERVAL 1 MINUTE, "timestamp") AS window_start, count(*) AS messages
 FROM m GROUP BY ALL"""
 
+PROJECT_CHANGES_SQL = "WITH " + _USERS + """
+SELECT "partition", "offset", op,
+       CASE WHEN b IS NOT NULL THEN {'uuid': b->>'uuid', 'age': TRY_CAST(b->>'age' AS INTEGER)} END AS "before",
+       CASE WHEN a IS NOT NULL THEN {'uuid': a->>'uuid', 'age': TRY_CAST(a->>'age' AS INTEGER)} END AS "after"
+FROM uf"""
+
+SQLSERVER_ITEM_CHANGES_SQL = "WITH " + _ITEMS + """
+SELECT "partition", "offset", op, commit_lsn, change_lsn, event_serial_no,
+       CASE WHEN b IS NOT NULL THEN {'id': TRY_CAST(b->>'id' AS INTEGER), 'a': TRY_CAST(b->>'a' AS INTEGER),
+                                     't_modified': b->>'t_modified'} END AS "before",
+       CASE WHEN a IS NOT NULL THEN {'id': TRY_CAST(a->>'id' AS INTEGER), 'a': TRY_CAST(a->>'a' AS INTEGER),
+                                     't_modified': a->>'t_modified'} END AS "after"
+FROM it"""
+
 BY_QUERY: dict[str, str] = {
+    "project_changes": PROJECT_CHANGES_SQL,
+    "sqlserver_item_changes": SQLSERVER_ITEM_CHANGES_SQL,
     "line_scan": LINE_SCAN_SQL,
     "topic_scan": TOPIC_SCAN_SQL,
     "arrival_rate_per_minute": ARRIVAL_RATE_SQL,
