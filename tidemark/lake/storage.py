@@ -43,6 +43,24 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Contents of a small UTF-8 text file."""
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file (overwriting), e.g. a pointer to the current base."""
     fs, p = _fs_and_path(spark, path)
