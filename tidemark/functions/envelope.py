@@ -37,16 +37,15 @@ _PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
 
 def parse_envelope(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``env`` (the top-level fields), ``src`` (the parsed source block)
-    and ``is_object`` (the text is one well-formed JSON object)."""
+    and ``is_object`` (the text is one well-formed JSON object).
+
+    The message text is parsed once: text that is not a JSON object (scalars,
+    arrays, truncated objects) lands in the corrupt-record field.
+    """
     value = F.col(value_col)
     return (
         df.withColumn("env", F.from_json(value, ENVELOPE_SCHEMA, _PARSE_OPTIONS))
-        .withColumn(
-            "is_object",
-            value.isNotNull()
-            & F.json_object_keys(value).isNotNull()
-            & F.col("env._corrupt").isNull(),
-        )
+        .withColumn("is_object", value.isNotNull() & F.col("env").isNotNull() & F.col("env._corrupt").isNull())
         .withColumn("src", F.from_json(F.col("env.source"), SOURCE_SCHEMA))
     )
 

@@ -54,7 +54,11 @@ def split_rejects(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     (``malformed``) or an object without DDL whose op is not r, c, u or d
     (``unknown_op``).  Tombstones and DDL events are neither.
     """
-    classified = classified_messages(log)
+    return split_classified(classified_messages(log))
+
+
+def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``split_rejects`` over messages already parsed by ``classified_messages``."""
     good = classified.where(F.col("kind") == "event").select(*event_columns())
     bad = classified.where(F.col("kind").isin("malformed", "unknown_op")).select(
         *MESSAGE_ID, F.col("kind").alias("reason"), "value"
