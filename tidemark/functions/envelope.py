@@ -40,11 +40,14 @@ def parse_envelope(df: DataFrame, value_col: str = "value") -> DataFrame:
     and ``is_object`` (the text is one well-formed JSON object).
 
     The message text is parsed once: text that is not a JSON object (scalars,
-    arrays, truncated objects) lands in the corrupt-record field.
+    arrays, truncated objects) lands in the corrupt-record field.  The parse
+    runs inside a one-row generator, which predicates on ``env`` cannot be
+    pushed below; a pushed-down filter would otherwise inline ``from_json``
+    once for every reference to ``env`` in its condition.
     """
     value = F.col(value_col)
     return (
-        df.withColumn("env", F.from_json(value, ENVELOPE_SCHEMA, _PARSE_OPTIONS))
+        df.select("*", F.explode(F.array(F.from_json(value, ENVELOPE_SCHEMA, _PARSE_OPTIONS))).alias("env"))
         .withColumn("is_object", value.isNotNull() & F.col("env").isNotNull() & F.col("env._corrupt").isNull())
         .withColumn("src", F.from_json(F.col("env.source"), SOURCE_SCHEMA))
     )

@@ -37,6 +37,19 @@ def for_topics(log: DataFrame, topics: Iterable[str] | None) -> DataFrame:
     return log.where(F.col("topic").isin(list(topics)))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a frame over all cores when its scan yields fewer partitions.
+
+    JSON parsing is CPU-bound; a log landed as a few large files would
+    otherwise be parsed by a few tasks.  Scans with enough splits are left
+    alone, so no shuffle is added where the input is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def distinct_messages(log: DataFrame) -> DataFrame:
     """One row per ``(topic, partition, offset)``; copies of a message are equal."""
     return log.dropDuplicates(MESSAGE_ID)
@@ -88,6 +101,5 @@ def valid_events(
     save the shuffle.
     """
     msgs = for_topics(log, topics)
-    if dedupe:
-        msgs = distinct_messages(msgs)
+    msgs = distinct_messages(msgs) if dedupe else spread(msgs)
     return classified_messages(msgs).where(F.col("kind") == "event").select(*event_columns())
