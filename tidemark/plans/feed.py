@@ -20,6 +20,7 @@ from tidemark.sources.change_log import (
     read_change_log_stream,
     valid_events,
 )
+from tidemark.session import fresh_dir
 from tidemark.streaming.runner import stream_to_files
 
 #: Columns of the scanned change feed; images stay raw JSON text.
@@ -213,18 +214,41 @@ def topic_messages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def topic_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages published per source table, keyed by row key (see ``topic_messages``)."""
-    return topic_messages(spark, folder).select("src_partition", "src_offset", "topic", "key", "value")
+def topic_sink(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
+    """Publish MySQL change events to one topic per source table, keyed by row key.
+
+    Without Kafka servers the messages go to a Kafka-shaped Parquet folder
+    (one sub-folder per topic), which is read back as the result.
+    """
+    messages = topic_messages(spark, folder)
+    if servers is not None:
+        write_topic_messages(messages, servers=servers)
+        return messages.select("src_partition", "src_offset", "topic", "key", "value")
+    path = f"{fresh_dir(spark, 'topics')}/messages"
+    write_topic_messages(messages, path=path)
+    return spark.read.parquet(path).select("src_partition", "src_offset", "topic", "key", "value")
 
 
 def write_topic_messages(messages: DataFrame, servers: str | None = None, path: str | None = None) -> None:
-    """Publish ``topic, key, value`` rows: to Kafka when ``servers`` is given, else as a
-    Kafka-shaped Parquet folder partitioned by topic."""
-    out = messages.select("topic", "key", "value")
+    """Publish messages: to Kafka when ``servers`` is given (``topic, key, value``, with the
+    source position as headers), else as a Kafka-shaped Parquet folder partitioned by topic.
+
+    ``messages`` is expected partitioned by (topic, key) and sorted by position
+    (``topic_messages``), so each key's messages are written in log order.
+    """
     if servers is not None:
-        out.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+        headers = F.array(
+            F.struct(F.lit("src_partition").alias("key"), F.col("src_partition").cast("string").cast("binary").alias("value")),
+            F.struct(F.lit("src_offset").alias("key"), F.col("src_offset").cast("string").cast("binary").alias("value")),
+        )
+        (
+            messages.select("topic", "key", "value", headers.alias("headers"))
+            .write.format("kafka")
+            .option("kafka.bootstrap.servers", servers)
+            .option("includeHeaders", "true")
+            .save()
+        )
     elif path is not None:
-        out.write.mode("append").partitionBy("topic").parquet(path)
+        messages.drop("seq").write.mode("append").partitionBy("topic").parquet(path)
     else:
         raise ValueError("give Kafka servers or a folder")

@@ -75,8 +75,12 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return token_pairs(topic_records(spark, folder)).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
 
 
-def topic_to_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """``(token, 1)`` pairs routed (hash-partitioned) by token, as the keyed stream emits them."""
+def topic_to_tokens(spark: SparkSession, folder: str, namespace: str = "tokens") -> DataFrame:
+    """``(token, 1)`` pairs routed (hash-partitioned) by token, as the keyed stream emits them.
+
+    The target namespace is created first if missing, before any row flows.
+    """
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
     return token_pairs(topic_records(spark, folder)).select("token", "n").repartition("token")
 
 

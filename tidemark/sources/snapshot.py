@@ -17,6 +17,20 @@ from pyspark.sql import functions as F
 from tidemark.sources.tables import read_table
 
 
+def key_range_predicates(column: str, bounds: Sequence[str]) -> list[str]:
+    """WHERE clauses that cut a text key into ``len(bounds) + 1`` ranges.
+
+    Every row falls in exactly one range; null keys go to the last one.
+    """
+    quoted = ["'" + b.replace("'", "''") + "'" for b in sorted(bounds)]
+    if not quoted:
+        return ["1 = 1"]
+    preds = [f"{column} < {quoted[0]}"]
+    preds += [f"{column} >= {lo} AND {column} < {hi}" for lo, hi in zip(quoted, quoted[1:])]
+    preds.append(f"{column} >= {quoted[-1]} OR {column} IS NULL")
+    return preds
+
+
 def read_jdbc_snapshot(
     spark: SparkSession,
     url: str,
@@ -26,12 +40,18 @@ def read_jdbc_snapshot(
     upper: int | None = None,
     slices: int = 1,
     properties: Mapping[str, str] | None = None,
+    predicates: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read ``table`` over JDBC, in ``slices`` key ranges of ``split_col`` when given.
+    """Read ``table`` over JDBC, in parallel slices.
 
-    Connection settings come in ``properties`` and are never logged.
+    A numeric ``split_col`` is cut into ``slices`` ranges between ``lower``
+    and ``upper``; a text key is sliced by ``predicates`` (see
+    ``key_range_predicates``), one task each.  Connection settings come in
+    ``properties`` and are never logged.
     """
     props = dict(properties or {})
+    if predicates:
+        return spark.read.jdbc(url, table, predicates=list(predicates), properties=props)
     if split_col is None or slices <= 1:
         return spark.read.jdbc(url, table, properties=props)
     return spark.read.jdbc(
