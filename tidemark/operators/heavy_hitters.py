@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -38,19 +38,16 @@ def _partition_summary(col: str, k: int):
 
 
 def misra_gries(items: DataFrame, col: str, k: int) -> DataFrame:
-    """Candidates ``(col, _count)``: at most ``k`` items, under-counted by at most N/(k+1)."""
+    """Candidates ``(col, _count)``: at most ``k`` items, under-counted by at most N/(k+1).
+
+    Partition summaries are summed per item (a distributed aggregate); the
+    (k+1)-th largest sum is found with a bounded top-(k+1) and subtracted.
+    """
     per_partition = items.select(col).mapInPandas(_partition_summary(col, k), f"{col} string, _count long")
     merged = per_partition.groupBy(col).agg(F.sum("_count").alias("_count"))
-    ranked = merged.withColumn("_rank", F.row_number().over(Window.orderBy(F.desc("_count"), col)))
-    return _subtract_cut(ranked, col, k)
-
-
-def _subtract_cut(ranked: DataFrame, col: str, k: int) -> DataFrame:
-    cut_row = ranked.where(F.col("_rank") == k + 1).select("_count").first()
-    cut = 0 if cut_row is None else int(cut_row[0])
-    return ranked.where((F.col("_rank") <= k) & (F.col("_count") > cut)).select(
-        col, (F.col("_count") - F.lit(cut)).alias("_count")
-    )
+    top = merged.orderBy(F.desc("_count")).limit(k + 1).select("_count").collect()
+    cut = int(top[-1][0]) if len(top) > k else 0
+    return merged.where(F.col("_count") > cut).select(col, (F.col("_count") - F.lit(cut)).alias("_count"))
 
 
 def heavy_hitters(items: DataFrame, col: str, share: float, k: int) -> DataFrame:
