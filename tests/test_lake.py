@@ -90,3 +90,31 @@ def test_incremental_applies_to_older_state(spark, tmp_path, changes):
             else:
                 state[r.uuid] = r.age
         assert state == EXPECTED[until]
+
+
+def test_continuous_incremental_reads_rebuild_the_table(spark, tmp_path, changes):
+    from tidemark.streaming.incremental import start_incremental_stream
+
+    lake = users_lake(spark, str(tmp_path / "lake"))
+    for n in (1, 2, 3):
+        lake.write_changes(changes.where(f"`commit` = {n}"), piece=n)
+    received = []
+
+    def consume(net, batch_id):
+        received.append((batch_id, [tuple(r) for r in net.select("uuid", "age", "deleted", "as_of_commit").collect()]))
+
+    query = start_incremental_stream(lake, consume, str(tmp_path / "chk"), trigger_seconds=None, pieces_per_trigger=1)
+    query.awaitTermination()
+    # A micro-batch may hold only some files of a piece, so intermediate states
+    # can lag; applying every batch in order must give the final table.
+    state = {}
+    seen = []
+    for _, rows in sorted(received):
+        for uuid, age, deleted, as_of in rows:
+            if deleted:
+                state.pop(uuid, None)
+            else:
+                state[uuid] = age
+        seen.append(rows[0][3])
+    assert state == EXPECTED[3]
+    assert seen == sorted(seen) and seen[-1] == 3 and len(received) > 1
