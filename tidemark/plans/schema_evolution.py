@@ -109,7 +109,7 @@ def _apply(base: F.Column, changes: F.Column) -> F.Column:
         kept,
         lambda c: F.struct(
             c["column"].alias("column"),
-            F.coalesce(F.element_at(F.transform(latest(c["column"]), lambda ch: ch["type"]), 1), c["type"]).alias("type"),
+            F.coalesce(F.try_element_at(F.transform(latest(c["column"]), lambda ch: ch["type"]), F.lit(-1)), c["type"]).alias("type"),
         ),
     )
     added = F.transform(
