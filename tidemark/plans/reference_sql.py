@@ -456,7 +456,40 @@ SELECT "partition", "offset", op, commit_lsn, change_lsn, event_serial_no,
                                      't_modified': a->>'t_modified'} END AS "after"
 FROM it"""
 
+def _users_struct(img: str) -> str:
+    return (
+        f"CASE WHEN {img} IS NOT NULL THEN {{'uuid': {img}->>'uuid', 'name': {img}->>'name', "
+        f"'age': TRY_CAST({img}->>'age' AS INTEGER), "
+        f"'ts': TRY_CAST(replace({img}->>'ts', 'Z', '') AS TIMESTAMP) + INTERVAL 8 HOUR, "
+        f"'part': {img}->>'part'}} END"
+    )
+
+
+def _items_struct(img: str) -> str:
+    return (
+        f"CASE WHEN {img} IS NOT NULL THEN {{'id': TRY_CAST({img}->>'id' AS INTEGER), "
+        f"'a': TRY_CAST({img}->>'a' AS INTEGER), 't_modified': {img}->>'t_modified'}} END"
+    )
+
+
+USERS_CHANGES_SQL = "WITH " + _USERS + f"""
+SELECT "partition", "offset", op, file_no, pos, "row", ts_ms,
+       {_users_struct('b')} AS "before", {_users_struct('a')} AS "after"
+FROM uf"""
+
+SHARD_ITEM_CHANGES_SQL = "WITH " + _VALID + f"""
+SELECT topic, "partition", "offset", db, "table", op, file_no, pos, "row",
+       {_items_struct('b')} AS "before", {_items_struct('a')} AS "after"
+FROM ev WHERE connector = 'mysql' AND starts_with("table", 'items_')"""
+
+SNAPSHOT_SCAN_SQL = """
+SELECT 'r' AS op, NULL AS "before", {'uuid': uuid, 'name': name, 'age': age, 'ts': ts, 'part': part} AS "after"
+FROM user_snapshot"""
+
 BY_QUERY: dict[str, str] = {
+    "users_changes": USERS_CHANGES_SQL,
+    "shard_item_changes": SHARD_ITEM_CHANGES_SQL,
+    "snapshot_scan": SNAPSHOT_SCAN_SQL,
     "project_changes": PROJECT_CHANGES_SQL,
     "sqlserver_item_changes": SQLSERVER_ITEM_CHANGES_SQL,
     "line_scan": LINE_SCAN_SQL,
