@@ -69,8 +69,22 @@ def test_size_rule_with_small_limit(spark, data_dir):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_archive_files_read_back_whole(spark, data_dir, folder, tmp_path):
     path = _folder(data_dir, folder)
-    out = str(tmp_path / "files")
-    placed = {r.line_no: (r.bucket, r.part_no, r.bytes) for r in archive.lines_to_hourly_files(spark, path, out).collect()}
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    root = str(tmp_path / "archive")
+    lines_df = archive.read_lines(spark, path)
+    # Land the lines as three files in arrival order so the stream takes three micro-batches.
+    landed = str(tmp_path / "landed")
+    ranked = lines_df.withColumn("_c", F.ntile(3).over(Window.orderBy("arrival", "line_no")))
+    for c in (1, 2, 3):
+        ranked.where(F.col("_c") == c).drop("_c").coalesce(1).write.mode("append").parquet(landed)
+    stream = spark.readStream.schema(lines_df.schema).option("maxFilesPerTrigger", "1").parquet(landed)
+    archive.start_line_archive(stream, root, f"{root}/_checkpoint").awaitTermination()
+    placed = {r.line_no: (r.bucket, r.part_no, r.bytes) for r in archive.read_placements(spark, root).collect()}
+    brute = _brute_parts([tuple(r) for r in lines_df.collect()])
+    assert placed == brute
+    out = f"{root}/batch=*/files"
     lines = {r.line_no: r.value for r in archive.read_lines(spark, path).collect()}
     assert set(placed) == set(lines)
     manifest = archive.archive_file_manifest(spark, path).collect()

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 #: Default roll-over settings of the archive: 15 minutes old, 5 minutes idle, 1 GiB.
 DEFAULT_AGE_SECONDS = 15 * 60
@@ -44,7 +44,7 @@ def line_bytes(value: Column) -> Column:
 def _sessions(lines: DataFrame, time_col: str, order_col: str, gap_seconds: int | None) -> DataFrame:
     if gap_seconds is None:
         return lines.withColumn("_session", F.lit(0).cast("long"))
-    w = Window.partitionBy("bucket").orderBy(time_col, order_col)
+    w = Window.partitionBy("bucket").orderBy(time_col, "_line", order_col)
     idle = F.col(time_col) - F.lag(time_col).over(w) >= F.make_dt_interval(secs=F.lit(gap_seconds))
     return lines.withColumn("_new", F.coalesce(idle, F.lit(False)).cast("long")).withColumn(
         "_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -52,7 +52,12 @@ def _sessions(lines: DataFrame, time_col: str, order_col: str, gap_seconds: int
 
 
 def _roll_pass(age_micros: int | None, max_bytes: int | None):
-    """Ordered pass over rows sorted by (bucket, session, time, order): local part numbers."""
+    """Ordered pass over rows sorted by (bucket, session, time, order): local part numbers.
+
+    A carried-state row (``_carry``) opens its group with the part, start and
+    bytes the previous micro-batch left open.  Emits the part of every row and
+    the open part's start and bytes after it.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         group = None
@@ -60,13 +65,19 @@ def _roll_pass(age_micros: int | None, max_bytes: int | None):
         start = 0
         held = 0
         for pdf in batches:
-            buckets = pdf["bucket"].tolist()
-            sessions = pdf["_session"].tolist()
-            times = pdf["_t"].tolist()
-            sizes = pdf["bytes"].tolist()
-            parts = []
-            for b, s, t, n in zip(buckets, sessions, times, sizes):
+            cols = zip(
+                pdf["bucket"].tolist(), pdf["_session"].tolist(), pdf["_t"].tolist(), pdf["bytes"].tolist(),
+                pdf["_carry"].tolist(), pdf["_c_part"].tolist(), pdf["_c_start"].tolist(), pdf["_c_held"].tolist(),
+            )
+            parts, starts, helds = [], [], []
+            for b, s, t, n, carried, c_part, c_start, c_held in cols:
                 if (b, s) != group:
+                    if carried:
+                        group, part, start, held = (b, s), int(c_part), int(c_start), int(c_held)
+                        parts.append(part)
+                        starts.append(start)
+                        helds.append(held)
+                        continue
                     group, part, start, held = (b, s), 0, t, 0
                 elif (age_micros is not None and t - start >= age_micros) or (
                     max_bytes is not None and held > max_bytes
@@ -74,11 +85,23 @@ def _roll_pass(age_micros: int | None, max_bytes: int | None):
                     part, start, held = part + 1, t, 0
                 held += n
                 parts.append(part)
-            yield pdf.drop(columns=["_t"]).assign(_local=parts)
+                starts.append(start)
+                helds.append(held)
+            yield pdf.drop(columns=["_t"]).assign(_local=parts, _pstart=starts, _held=helds)
 
     return run
 
 
+_EPOCH_TEXT = "1970-01-01 00:00:00"
+
+#: Open-part state of each bucket, carried from one micro-batch to the next.
+STATE_SCHEMA = "bucket STRING, part_no INT, part_start TIMESTAMP_NTZ, last_arrival TIMESTAMP_NTZ, held BIGINT"
+
+
+def _micros(ts: Column) -> Column:
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_TEXT).cast("timestamp_ntz"), ts.cast("timestamp_ntz"))
+
+
 def roll_parts(
     lines: DataFrame,
     time_col: str = "arrival",
@@ -86,36 +109,94 @@ def roll_parts(
     age_seconds: int | None = DEFAULT_AGE_SECONDS,
     gap_seconds: int | None = DEFAULT_GAP_SECONDS,
     max_bytes: int | None = DEFAULT_MAX_BYTES,
+    carry: DataFrame | None = None,
+    with_state: bool = False,
 ) -> DataFrame:
     """Add ``bucket``, ``bytes`` and ``part_no`` to every line (see the module docstring).
 
     ``order_col`` must be unique; it breaks ties of equal arrival times.
+    ``carry`` (``STATE_SCHEMA``) continues the parts a previous run left open,
+    for a writer that receives its lines in several micro-batches; with
+    ``with_state`` the result keeps ``_pstart`` and ``_held`` for ``open_parts``.
     """
-    rows = lines.withColumn("bucket", hour_bucket(F.col(time_col))).withColumn(
-        "bytes", line_bytes(F.col("value"))
+    rows = (
+        lines.withColumn("bucket", hour_bucket(F.col(time_col)))
+        .withColumn("bytes", line_bytes(F.col("value")))
+        .withColumn("_carry", F.lit(False))
+        .withColumn("_c_part", F.lit(0))
+        .withColumn("_c_start", F.lit(0).cast("long"))
+        .withColumn("_c_held", F.lit(0).cast("long"))
     )
+    if carry is not None:
+        open_buckets = carry.join(rows.select("bucket").distinct(), on="bucket", how="left_semi")
+        sentinels = open_buckets.select(
+            "bucket",
+            F.col("last_arrival").cast(rows.schema[time_col].dataType).alias(time_col),
+            F.lit(None).cast(rows.schema[order_col].dataType).alias(order_col),
+            F.lit(None).cast("string").alias("value"),
+            F.lit(0).cast("long").alias("bytes"),
+            F.lit(True).alias("_carry"),
+            F.col("part_no").alias("_c_part"),
+            _micros(F.col("part_start")).alias("_c_start"),
+            F.col("held").alias("_c_held"),
+        )
+        rows = rows.unionByName(sentinels, allowMissingColumns=True)
+    rows = rows.withColumn("_line", (~F.col("_carry")).cast("int"))
     rows = _sessions(rows, time_col, order_col, gap_seconds)
+
     if age_seconds is None and max_bytes is None:
-        return rows.withColumnRenamed("_session", "part_no").withColumn("part_no", F.col("part_no").cast("int"))
-
-    age_micros = None if age_seconds is None else age_seconds * 1_000_000
-    out_schema = StructType(rows.schema.fields + [StructField("_local", IntegerType())])
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    ordered = (
-        rows.withColumn("_t", F.timestamp_diff("MICROSECOND", epoch, F.col(time_col).cast("timestamp_ntz")))
-        .repartition("bucket", "_session")
-        .sortWithinPartitions("bucket", "_session", "_t", order_col)
+        base = rows.groupBy("bucket").agg(F.max(F.when(F.col("_carry"), F.col("_c_part"))).alias("_base"))
+        out = (
+            rows.join(base, on="bucket")
+            .withColumn("part_no", (F.coalesce("_base", F.lit(0)) + F.col("_session")).cast("int"))
+            .withColumn("_pstart", _micros(F.col(time_col)))
+            .withColumn("_held", F.lit(0).cast("long"))
+            .drop("_base")
+        )
+    else:
+        age_micros = None if age_seconds is None else age_seconds * 1_000_000
+        out_schema = StructType(
+            rows.schema.fields
+            + [StructField("_local", IntegerType()), StructField("_pstart", LongType()), StructField("_held", LongType())]
+        )
+        ordered = (
+            rows.withColumn("_t", _micros(F.col(time_col)))
+            .repartition("bucket", "_session")
+            .sortWithinPartitions("bucket", "_session", "_t", "_line", order_col)
+        )
+        passed = ordered.mapInPandas(_roll_pass(age_micros, max_bytes), out_schema)
+        per_session = passed.groupBy("bucket", "_session").agg((F.max("_local") + 1).alias("_n"))
+        before = Window.partitionBy("bucket").orderBy("_session").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = per_session.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        out = (
+            passed.join(offsets.select("bucket", "_session", "_offset"), on=["bucket", "_session"])
+            .withColumn("part_no", (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop("_local", "_offset")
+        )
+    out = out.where(~F.col("_carry")).drop("_session", "_carry", "_c_part", "_c_start", "_c_held", "_line")
+    return out if with_state else out.drop("_pstart", "_held")
+
+
+def open_parts(parts: DataFrame, carry: DataFrame | None = None, time_col: str = "arrival", order_col: str = "line_no") -> DataFrame:
+    """State to carry into the next micro-batch: each bucket's open part after its last line.
+
+    ``parts`` comes from ``roll_parts(..., with_state=True)``; buckets without
+    new lines keep their ``carry`` row.
+    """
+    last = parts.groupBy("bucket").agg(
+        F.max(F.struct(time_col, order_col, "part_no", "_pstart", "_held")).alias("_last")
     )
-    rows = ordered.mapInPandas(_roll_pass(age_micros, max_bytes), out_schema)
-
-    per_session = rows.groupBy("bucket", "_session").agg((F.max("_local") + 1).alias("_n"))
-    before = Window.partitionBy("bucket").orderBy("_session").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_session.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return (
-        rows.join(offsets.select("bucket", "_session", "_offset"), on=["bucket", "_session"])
-        .withColumn("part_no", (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_session", "_local", "_offset")
+    epoch = F.lit(_EPOCH_TEXT).cast("timestamp_ntz")
+    fresh = last.select(
+        "bucket",
+        F.col("_last.part_no").alias("part_no"),
+        F.timestamp_add("MICROSECOND", F.col("_last._pstart"), epoch).alias("part_start"),
+        F.col("_last")[time_col].cast("timestamp_ntz").alias("last_arrival"),
+        F.col("_last._held").alias("held"),
     )
+    if carry is None:
+        return fresh
+    return carry.join(fresh.select("bucket"), on="bucket", how="left_anti").unionByName(fresh)
 
 
 def file_manifest(parts: DataFrame, time_col: str = "arrival") -> DataFrame:

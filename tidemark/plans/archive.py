@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.rolling import file_manifest, hour_bucket, roll_parts, write_parts
+from pyspark.sql.streaming import StreamingQuery
+
+from tidemark.lake import storage
+from tidemark.operators.rolling import file_manifest, hour_bucket, open_parts, roll_parts, write_parts
 from tidemark.session import fresh_dir
 from tidemark.sources.tables import read_table, read_table_stream
 from tidemark.streaming.runner import stream_to_files
@@ -53,13 +56,68 @@ def archive_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return file_manifest(roll_parts(read_lines(spark, folder)))
 
 
-def lines_to_hourly_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Archive the lines to hourly folders of rolling UTF-8 files; report where each line went."""
-    parts = roll_parts(read_lines(spark, folder)).persist()
-    target = out if out is not None else f"{fresh_dir(spark, 'line-archive')}/files"
-    write_parts(parts, target)
-    result = parts.select("line_no", "bucket", "part_no", "bytes")
-    return result
+def lines_to_hourly_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the line stream to hourly folders of rolling UTF-8 files; report where each line went.
+
+    Runs the checkpointed streaming archive over everything landed and
+    returns ``line_no, bucket, part_no, bytes`` of every line.
+    """
+    root = fresh_dir(spark, "line-archive")
+    query = start_line_archive(read_table_stream(spark, folder, LINES_TABLE), root, f"{root}/_checkpoint")
+    query.awaitTermination()
+    return read_placements(spark, root)
+
+
+def _latest_batch(spark: SparkSession, root: str) -> int | None:
+    ids = [int(n.split("=", 1)[1]) for n in storage.list_children(spark, root) if n.startswith("batch=")]
+    return max(ids) if ids else None
+
+
+def start_line_archive(
+    lines: DataFrame,
+    root: str,
+    checkpoint: str,
+    trigger_seconds: int | None = None,
+    **rules: int | None,
+) -> StreamingQuery:
+    """Streaming archive with exact part numbers, written by one logical writer.
+
+    Each micro-batch continues the parts the previous batch left open (their
+    number, start, last arrival and bytes are kept beside the files), writes
+    its lines to ``bucket=…/part_no=…`` text files in arrival order, and
+    publishes files, placements and the new open-part state together as
+    ``batch=<id>``; a re-executed batch finds its folder and does nothing.
+    ``rules`` passes ``age_seconds``, ``gap_seconds`` or ``max_bytes`` to
+    ``roll_parts``.
+    """
+    spark = lines.sparkSession
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        final = f"{root}/batch={batch_id}"
+        if storage.exists(spark, final) or batch.limit(1).count() == 0:
+            return
+        latest = _latest_batch(spark, root)
+        carry = None if latest is None else spark.read.parquet(f"{root}/batch={latest}/state")
+        parts = roll_parts(batch, carry=carry, with_state=True, **rules).persist()
+        staging = f"{root}/_staging/{batch_id}"
+        try:
+            write_parts(parts, f"{staging}/files")
+            parts.select("line_no", "bucket", "part_no", "bytes").write.parquet(f"{staging}/placed")
+            open_parts(parts, carry).write.parquet(f"{staging}/state")
+        finally:
+            parts.unpersist()
+        storage.publish(spark, staging, final)
+
+    writer = lines.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if trigger_seconds is None else writer.trigger(
+        processingTime=f"{trigger_seconds} seconds"
+    )
+    return writer.start()
+
+
+def read_placements(spark: SparkSession, root: str) -> DataFrame:
+    """Where every archived line went: ``line_no, bucket, part_no, bytes``."""
+    return spark.read.parquet(f"{root}/batch=*/placed")
 
 
 def archive_stream(spark: SparkSession, folder: str, path: str, checkpoint: str, trigger_seconds: int = 300):
