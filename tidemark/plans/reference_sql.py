@@ -364,6 +364,10 @@ FROM k
 WHERE NOT is_obj
    OR ((CAST(value AS JSON)->>'ddl') IS NULL AND coalesce(CAST(value AS JSON)->>'op', '') NOT IN ('r', 'c', 'u', 'd'))"""
 
+USERS_LAKE_REJECTS_SQL = (
+    "SELECT * FROM (" + REJECT_BAD_EVENTS_SQL + ") WHERE topic = 'mysqlsrv.shop.users'"
+)
+
 DEDUPE_REDELIVERED_SQL = """
 SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", key, value
 FROM change_log"""
@@ -525,6 +529,7 @@ BY_QUERY: dict[str, str] = {
     "lake_commit_history": LAKE_COMMIT_HISTORY_SQL,
     "resume_after_stop": RESUME_AFTER_STOP_SQL,
     "reject_bad_events": REJECT_BAD_EVENTS_SQL,
+    "users_lake_rejects": USERS_LAKE_REJECTS_SQL,
     "dedupe_redelivered": DEDUPE_REDELIVERED_SQL,
     "schema_changes": SCHEMA_CHANGES_SQL,
     "capture_tables": CAPTURE_TABLES_SQL,
