@@ -118,3 +118,17 @@ def test_continuous_incremental_reads_rebuild_the_table(spark, tmp_path, changes
         seen.append(rows[0][3])
     assert state == EXPECTED[3]
     assert seen == sorted(seen) and seen[-1] == 3 and len(received) > 1
+
+
+def test_catalog_entries_follow_new_pieces_and_compactions(spark, tmp_path, changes):
+    from tidemark.lake.catalog import sync_catalog
+
+    lake = users_lake(spark, str(tmp_path / "lake"))
+    for n in (1, 2, 3):
+        lake.write_changes(changes.where(f"`commit` = {n}"), piece=n)
+        if n == 2:
+            lake.compact(1)
+        sync_catalog(spark, lake, "lake_test", "users", new_pieces=[lake.last_piece])
+        assert _ages(spark.table("lake_test.users_rt")) == EXPECTED[n]
+        if n >= 2:
+            assert _ages(spark.table("lake_test.users_ro")) == EXPECTED[1]
