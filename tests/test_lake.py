@@ -132,3 +132,16 @@ def test_catalog_entries_follow_new_pieces_and_compactions(spark, tmp_path, chan
         assert _ages(spark.table("lake_test.users_rt")) == EXPECTED[n]
         if n >= 2:
             assert _ages(spark.table("lake_test.users_ro")) == EXPECTED[1]
+
+
+def test_redelivered_messages_are_written_once(spark, tmp_path):
+    from changelog_rows import log_frame
+    from tidemark.streaming.lake_upsert import upsert_batch
+
+    lake = users_lake(spark, str(tmp_path / "lake"))
+    rows = _rows()
+    first, second = rows[:8], rows[5:]  # messages 6-8 are delivered again in the second batch
+    upsert_batch(lake, log_frame(spark, first), 0, users_lake_changes)
+    upsert_batch(lake, log_frame(spark, second), 1, users_lake_changes)
+    assert lake.read_changes().count() == len(rows)
+    assert _ages(lake.read_merged()) == EXPECTED[3]

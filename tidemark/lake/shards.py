@@ -27,6 +27,6 @@ def shards_lake_changes(good_events: DataFrame, start: str = USERS_LAKE_START) -
     items = good_events.where((F.col("connector") == "mysql") & F.col("table").startswith("items_"))
     changes = flatten_image(items_changes(items), ITEMS_COLUMNS)
     return changes.select(
-        *SHARD_KEYS, "op", "seq", *SHARD_VALUE_COLUMNS, "partition", "offset",
+        *SHARD_KEYS, "op", "seq", *SHARD_VALUE_COLUMNS, "topic", "partition", "offset",
         arrival_commit(F.col("timestamp"), start).alias("commit"),
     )

@@ -41,6 +41,7 @@ def users_lake_changes(good_events: DataFrame, start: str = USERS_LAKE_START) ->
         "op",
         "seq",
         *USERS_VALUE_COLUMNS,
+        "topic",
         "partition",
         "offset",
         "before",
