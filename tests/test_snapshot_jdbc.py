@@ -33,5 +33,9 @@ def test_sliced_reads_equal_the_table(spark, data_dir):
         sliced = read_jdbc_snapshot(spark, URL, "USERS", properties=props, predicates=preds)
         assert sliced.rdd.getNumPartitions() == len(bounds) + 1
         assert _rows(sliced.toDF(*[c.lower() for c in sliced.columns])) == want
+    for slices in (2, 5):
+        ranged = read_jdbc_snapshot(spark, URL, "USERS", '"age"', 0, 100, slices, properties=props)
+        assert ranged.rdd.getNumPartitions() == slices
+        assert _rows(ranged.toDF(*[c.lower() for c in ranged.columns])) == want
     events = snapshot_events(snap, USERS_COLUMNS)
     assert events.where("op = 'r' AND before IS NULL").count() == snap.count()
