@@ -110,3 +110,15 @@ def test_changes_to_json_round_trip(spark):
         want = json.loads(value)
         assert out[(p, o)] == want
     assert len(out) == 5
+
+
+def test_retract_printer_prints_every_row(spark, data_dir):
+    import os
+
+    from tidemark.plans.retract import print_sink, start_retract_printer
+
+    folder = os.path.join(data_dir, "sf0.001")
+    printed = []
+    start_retract_printer(spark, folder, table="items", out=printed.append).awaitTermination()
+    assert sorted(printed) == sorted(r.line for r in print_sink(spark, folder).collect())
+    assert printed and all(p.startswith(("(true,+I[", "(true,+U[", "(false,-U[", "(false,-D[")) for p in printed)

@@ -64,6 +64,43 @@ def start_console(lines: DataFrame, checkpoint: str):
     )
 
 
+def start_retract_printer(
+    spark: SparkSession,
+    folder: str,
+    table: str = "users",
+    checkpoint: str | None = None,
+    trigger_seconds: int | None = None,
+    out=print,
+):
+    """Print a table's retract stream, one ``(true,+I[...])`` line per row, in log order.
+
+    ``table`` is ``users`` (shop.users) or ``items`` (keyless shop.dbo.items).
+    Each micro-batch drops repeated deliveries, converts its events and
+    prints them ordered by message position; like the console sink, printing
+    happens on the driver, so this is for inspection, not for bulk output.
+    """
+    topic, convert, columns, times = (
+        (USERS_TOPIC, users_retract, USERS_COLUMNS, ("ts",))
+        if table == "users"
+        else (SQLSERVER_ITEMS_TOPIC, items_retract, ITEMS_COLUMNS, ())
+    )
+    stream = read_change_log_stream(spark, folder).where(F.col("topic") == topic)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        rows = convert(valid_events(batch, dedupe=True))
+        lines = rows.select("partition", "offset", "pos", print_line(columns, times).alias("line"))
+        for r in lines.orderBy("partition", "offset", "pos").toLocalIterator():
+            out(r.line)
+
+    writer = stream.writeStream.foreachBatch(each).option(
+        "checkpointLocation", checkpoint or fresh_dir(spark, "printer")
+    )
+    writer = writer.trigger(availableNow=True) if trigger_seconds is None else writer.trigger(
+        processingTime=f"{trigger_seconds} seconds"
+    )
+    return writer.start()
+
+
 def keyless_items_stream_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The keyless items table maintained as running row counts from its change stream.
 
