@@ -96,10 +96,12 @@ def valid_events(
     """Valid change events (op r, c, u or d) with envelope fields flattened.
 
     The topic filter runs before any JSON is parsed.  With ``dedupe`` each
-    landed message counts once; callers whose result is idempotent under
-    repeated identical events (last-by-position reductions) may skip it and
-    save the shuffle.
+    landed message counts once; the de-duplication runs on the parsed event
+    columns, so fields a job does not use are pruned before the shuffle
+    instead of shuffling whole message texts.  Callers whose result is
+    idempotent under repeated identical events (last-by-position reductions)
+    may skip it and save the shuffle.
     """
-    msgs = for_topics(log, topics)
-    msgs = distinct_messages(msgs) if dedupe else spread(msgs)
-    return classified_messages(msgs).where(F.col("kind") == "event").select(*event_columns())
+    msgs = spread(for_topics(log, topics))
+    events = classified_messages(msgs).where(F.col("kind") == "event").select(*event_columns())
+    return events.dropDuplicates(MESSAGE_ID) if dedupe else events
