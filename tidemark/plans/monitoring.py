@@ -91,17 +91,17 @@ def topic_partition_progress(spark: SparkSession, folder: str) -> DataFrame:
 def arrival_rate_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming count of landed messages per topic and arrival minute, late ones included.
 
-    Copies of a message land together, so each micro-batch drops them before counting.
+    Each message counts once, also when it is delivered again in a later micro-batch.
     """
 
     def rows(batch: DataFrame) -> DataFrame:
-        return distinct_messages(batch.select(*MESSAGE_ID, "timestamp")).select(
+        return batch.select(
             "topic", F.window("timestamp", "1 minute").start.alias("window_start"), F.lit(1).cast("long").alias("messages")
         )
 
     return run_partial_sums(
-        spark, read_change_log_stream(spark, folder), rows, ["topic", "window_start"], "messages",
-        fresh_dir(spark, "arrival-rate"),
+        spark, read_change_log_stream(spark, folder).select(*MESSAGE_ID, "timestamp"), rows,
+        ["topic", "window_start"], "messages", fresh_dir(spark, "arrival-rate"), message_time="timestamp",
     )
 
 

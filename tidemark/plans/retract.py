@@ -17,7 +17,7 @@ from tidemark.operators.changes import (
 from tidemark.operators.materialize import signed_rows
 from tidemark.operators.rowkinds import print_line, to_retract
 from tidemark.session import fresh_dir
-from tidemark.sources.change_log import MESSAGE_ID, read_change_log, read_change_log_stream, valid_events
+from tidemark.sources.change_log import read_change_log, read_change_log_stream, valid_events
 from tidemark.streaming.partial_sums import run_partial_sums
 
 
@@ -106,13 +106,16 @@ def keyless_items_stream_counts(spark: SparkSession, folder: str) -> DataFrame:
 
     Each micro-batch adds its signed row counts as a new piece; the
     checkpoint records which input is already counted, so a restart
-    continues the totals.
+    continues the totals, and recorded message ids keep a message delivered
+    again in a later micro-batch from counting twice.
     """
     stream = read_change_log_stream(spark, folder).where(F.col("topic") == SQLSERVER_ITEMS_TOPIC)
 
     def rows(batch: DataFrame) -> DataFrame:
-        events = valid_events(batch.dropDuplicates(MESSAGE_ID), dedupe=False)
+        events = valid_events(batch, dedupe=False)
         return signed_rows(sqlserver_items_changes(events), ITEMS_COLUMNS).withColumnRenamed("sign", "copies")
 
-    totals = run_partial_sums(spark, stream, rows, ITEMS_COLUMNS, "copies", fresh_dir(spark, "keyless-counts"))
+    totals = run_partial_sums(
+        spark, stream, rows, ITEMS_COLUMNS, "copies", fresh_dir(spark, "keyless-counts"), message_time="timestamp"
+    )
     return totals.where(F.col("copies") > 0)
