@@ -58,3 +58,39 @@ def test_neighbours_match_brute_force(spark, seed):
                 j = i - 1 if direction == "prev" else i + 1
                 want[r[4]] = mine[j][3] if 0 <= j < len(mine) else None
         assert got == want
+
+
+def _valid_keyed_feed(seed, n=300):
+    """A random feed where every before image is the key's current row (made up for the test)."""
+    rnd = random.Random(seed)
+    current, rows = {}, []
+    for i in range(n):
+        key = rnd.randint(1, 12)
+        if key in current:
+            op = rnd.choice(["u", "u", "d"])
+        else:
+            op = "c"
+        before = current.get(key)
+        after = None if op == "d" else (key, rnd.randint(0, 3), rnd.choice(["x", "y", None]))
+        if op == "d":
+            current.pop(key)
+        else:
+            current[key] = after
+        rows.append((op, (1, 1, i), before, after))
+    return rows, current
+
+
+@pytest.mark.parametrize("seed", [7, 8, 9])
+def test_keyed_mirror_equals_keyless_net_on_a_valid_feed(spark, seed):
+    from tidemark.operators.changes import ITEMS_COLUMNS, flatten_image
+    from tidemark.operators.materialize import keyless_net, last_by_position
+
+    rows, current = _valid_keyed_feed(seed)
+    img = "STRUCT<id INT, a INT, t_modified STRING>"
+    df = spark.createDataFrame(rows, f"op STRING, seq STRUCT<log INT, file_no INT, pos BIGINT>, before {img}, after {img}")
+    mirror = last_by_position(flatten_image(df, ITEMS_COLUMNS), ["id"], ["a", "t_modified"])
+    net = keyless_net(df, ITEMS_COLUMNS)
+    want = sorted(current.values(), key=str)
+    assert sorted((tuple(r) for r in mirror.collect()), key=str) == want
+    assert sorted((tuple(r)[:3] for r in net.collect()), key=str) == want
+    assert {r.copies for r in net.collect()} <= {1}
