@@ -145,3 +145,17 @@ def test_redelivered_messages_are_written_once(spark, tmp_path):
     upsert_batch(lake, log_frame(spark, second), 1, users_lake_changes)
     assert lake.read_changes().count() == len(rows)
     assert _ages(lake.read_merged()) == EXPECTED[3]
+
+
+@pytest.mark.parametrize("partitions", ["1", "3", "37"])
+def test_merged_reads_ignore_partition_counts(spark, tmp_path, changes, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        lake = users_lake(spark, str(tmp_path / "lake"))
+        lake.write_changes(changes)
+        lake.compact(2)
+        for as_of, want in EXPECTED.items():
+            assert _ages(lake.read_merged(as_of)) == want
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
