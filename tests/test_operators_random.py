@@ -1,6 +1,7 @@
 """Two-level lake merge and log-order neighbours against brute force on random events."""
 
 import random
+import re
 
 import pytest
 
@@ -94,3 +95,14 @@ def test_keyed_mirror_equals_keyless_net_on_a_valid_feed(spark, seed):
     assert sorted((tuple(r) for r in mirror.collect()), key=str) == want
     assert sorted((tuple(r)[:3] for r in net.collect()), key=str) == want
     assert {r.copies for r in net.collect()} <= {1}
+
+
+def test_plans_spread_hot_keys(spark):
+    from tidemark.operators.materialize import last_by_position
+
+    df = spark.createDataFrame(_events(10), SCHEMA)
+    merge = precombine(df, ["k"], ["ts", "v"], "ts")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(k#\d+, _bucket#\d+", merge)
+    mirror = last_by_position(df, ["k"], ["ts", "v"])._jdf.queryExecution().executedPlan().toString()
+    exchange_at = mirror.index("Exchange hashpartitioning")
+    assert "partial_max" in mirror[exchange_at:]
