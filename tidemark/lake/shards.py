@@ -19,6 +19,7 @@ SHARD_VALUE_COLUMNS = ITEMS_COLUMNS[1:]
 
 
 def shards_lake(spark: SparkSession, root: str) -> LakeTable:
+    """Handle on the items-shards lake table at ``root``."""
     return LakeTable(spark, root, SHARD_KEYS, SHARD_VALUE_COLUMNS, order_col=None)
 
 

@@ -30,6 +30,7 @@ def arrival_commit(arrival: Column, start: str = USERS_LAKE_START) -> Column:
 
 
 def users_lake(spark: SparkSession, root: str) -> LakeTable:
+    """Handle on the users lake table at ``root``."""
     return LakeTable(spark, root, USERS_KEYS, USERS_VALUE_COLUMNS, order_col="ts")
 
 

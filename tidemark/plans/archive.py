@@ -18,6 +18,7 @@ LINES_TABLE = "text_lines"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch read of the landed text lines."""
     return read_table(spark, folder, LINES_TABLE)
 
 

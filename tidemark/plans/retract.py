@@ -44,6 +44,7 @@ def sqlserver_items_retract_stream(spark: SparkSession, folder: str) -> DataFram
 
 
 def users_print_lines(retract: DataFrame) -> DataFrame:
+    """Users retract rows with their printed ``line``."""
     return retract.withColumn("line", print_line(USERS_COLUMNS, timestamp_cols=("ts",)))
 
 

@@ -66,6 +66,7 @@ def shard_item_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sqlserver_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed change frame of the keyless SQL Server items table (valid events, once each)."""
     events = valid_events(read_change_log(spark, folder), topics=[SQLSERVER_ITEMS_TOPIC])
     return sqlserver_items_changes(events)
 

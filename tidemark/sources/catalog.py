@@ -19,6 +19,7 @@ MAX_BROADCAST_CATALOG_ROWS = 100_000
 
 
 def read_capture_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The capture catalog: one row per captured table."""
     return read_table(spark, folder, "capture_sources")
 
 
