@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tidemark.session import shared_dir
+from tidemark.llm.files import written
 
 
 def _to_least(links: DataFrame, larger_only: bool) -> DataFrame:
@@ -34,11 +34,10 @@ def components(links: DataFrame) -> DataFrame:
 
     Links to itself and repeated links change nothing; a node without other links has no row.
     """
-    shared_dir(links.sparkSession)
-    links = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    links = written(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
     seen = None
     while True:
-        links = _to_least(_to_least(links, True), False).checkpoint()
+        links = written(_to_least(_to_least(links, True), False), "links")
         state = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if state == seen:
             return links.select(F.col("b").alias("node"), F.col("a").alias("component")).unionByName(links.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct())

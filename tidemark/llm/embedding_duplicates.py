@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.llm.components import components
-from tidemark.session import shared_dir
+from tidemark.llm.files import written
 from tidemark.sources.tables import read_table
 
 #: Least cosine of linked vectors.
@@ -79,11 +79,10 @@ def _linked(group: pd.DataFrame) -> pd.DataFrame:
 
 def linked_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """A row per vector: its id, n_links, component_id (the least id it can reach) and kept."""
-    shared_dir(vectors.sparkSession)
     rows = vectors.select(F.col(key).alias("key"), F.transform(F.col(vector), lambda x: x.cast("double") + F.lit(0.0)).alias("vector"))
     usable = F.coalesce(F.exists("vector", lambda x: x != 0) & ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))), F.lit(False))
     rows = rows.withColumn("same", F.when(usable, F.sha2(F.concat_ws(",", F.transform("vector", lambda x: F.hex(x.cast("string")))), 256)))
-    rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    rows = written(rows.withColumn("row", F.monotonically_increasing_id()), "vectors")
     found = rows.where("same is not null").groupBy("same").agg(F.min("row").alias("node"), F.count("*").alias("copies"), F.min("key").alias("least_key"))
     nodes = rows.join(found, (rows["row"] == found["node"])).select("node", "copies", "vector", F.size("vector").alias("size"))
 
@@ -96,14 +95,15 @@ def linked_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embed
             out[part.index] = pd.Series(list(_codes(_unit(part.tolist()))), index=part.index, dtype=object)
         return out
 
-    coded = nodes.withColumn("codes", buckets("vector")).checkpoint()
+    coded = written(nodes.withColumn("codes", buckets("vector")), "buckets")
     met = coded.select("node", "size", F.posexplode("codes").alias("table", "code"))
     full = met.groupBy("table", "code", "size").agg(F.count("*").alias("n")).where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
     placed = met.join(full, ["table", "code", "size"]).withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, "own").alias("low"), F.greatest(k, "own").alias("high")))
     pairs = placed.select("node", "table", "code", "size", "own", F.explode(others).alias("pair"))
     pairs = pairs.withColumns({"side": (F.col("own") != F.col("pair.low")).cast("int"), "alone": F.col("pair.low") == F.col("pair.high")})
-    linked = pairs.join(coded.drop("size"), "node").groupBy("table", "code", "size", "pair").applyInPandas(lambda g: _linked(g), "node long, links long, least long").checkpoint()
+    compared = pairs.join(coded.drop("size"), "node").groupBy("table", "code", "size", "pair")
+    linked = written(compared.applyInPandas(lambda g: _linked(g), "node long, links long, least long"), "linked")
     groups = components(linked.select(F.col("node").alias("a"), F.col("least").alias("b")))
     counts = linked.groupBy("node").agg(F.sum("links").alias("links"))
     of_node = found.join(counts, "node", "left").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

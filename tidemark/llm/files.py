@@ -11,6 +11,9 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from tidemark.session import fresh_dir
 
 
 def _at(uri: str) -> tuple[fs.FileSystem, str]:
@@ -40,3 +43,14 @@ def local_path(uri: str) -> str | None:
     """The path to map into memory if the file lies on a mounted file system."""
     store, path = _at(uri)
     return path if isinstance(store, fs.LocalFileSystem) else None
+
+
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the shared folder once and read from there.
+
+    It cuts the lineage for loops, survives lost executors, and unlike a checkpoint it
+    gives the next plan the true size of the table.
+    """
+    folder = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

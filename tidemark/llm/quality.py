@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidemark.session import shared_dir
+from tidemark.llm.files import written
 from tidemark.sources.tables import read_table
 
 #: Scores from here on count as good.
@@ -131,8 +131,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         return pd.Series(list(statistics(texts.fillna("").tolist())), dtype=object)
 
     marks = labels.select(F.col(key).alias("key"), F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
-    shared_dir(docs.sparkSession)
-    rows = docs.select(F.col(key).alias("key"), x(F.col(text)).alias("x")).join(marks, "key").select("quality", "x").checkpoint()
+    rows = written(docs.select(F.col(key).alias("key"), x(F.col(text)).alias("x")).join(marks, "key").select("quality", "x"), "labelled")
     sums = _moments(rows)
     if set(sums) != {0, 1}:
         return Constant(0.0 if set(sums) == {0} else 1.0)
