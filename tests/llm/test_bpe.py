@@ -16,7 +16,7 @@ def spec():
 def odd_texts() -> list[str]:
     """Made-up texts: long words, symbols, contractions, marks, special tokens and rare white space."""
     rng = random.Random(7)
-    pool = ["the", "ation", "x", "é", "é", "'s", "'re", "!!'", "##", "7", " ", " ", "\x1c", "\n", "<|endoftext|>", "中文", "ΑΣ", "aaaa", "İ", "\x00"]
+    pool = ["the", "ation", "x", "é", "é", "'s", "'re", "!!'", "##", "7", " ", " ", "\x1c", "\n", "<|endoftext|>", "中文", "ΑΣ", "aaaa", "İ", "\x00", "É.", "ßł!!", "Über,", "ª", "Word.", "<|ENDOFTEXT|>", "...", "É."]
     texts = ["".join(rng.choices(pool, k=rng.randint(1, 400))) for _ in range(40)]
     return ["", " ", "a" * 1500, "ab" * 900, "'" * 999 + "re", *texts]
 

@@ -8,7 +8,8 @@ is right exactly if every pair of neighbouring tokens is, so replacing what lies
 between two agreed tokens gives what encoding the whole text gives.
 
 Tokenizers that discard white space encode every piece between white space on
-its own, so pieces seen before come from a bounded cache.
+its own, so pieces seen before come from a bounded cache.  If the tokenizer also folds
+case and keeps signs apart from words, "Word," is made of what "word" and "," give.
 
 Null texts count as empty and give no ids.  Rows are independent: repeated rows
 and keys stay as they are, and an empty table gives an empty result.
@@ -30,7 +31,7 @@ from tidemark.sources.tables import read_table
 #: Texts with more characters are encoded in segments of this length.
 SEGMENT_CHARS = 1 << 20
 #: Pieces a worker remembers; the cache then starts afresh.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 600_000
 #: Tokens in a row that must be equal for two encodings to agree.
 AGREEING = 4
 
@@ -41,6 +42,16 @@ def tokenizer_json(path: str | None = None) -> str:
         return f.read()
 
 
+#: Byte-level tokenizers write each byte as a visible sign: those without one of their own follow from U+0100 on.
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_SIGNS = {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in _SHOWN)}
+
+
+def _is_latin(text: str) -> bool:
+    """Whether all characters are Latin letters that stay single letters in lower case."""
+    return text.isalpha() and max(text) < "\u0250" and "\u0130" not in text
+
+
 class Encoder:
     """A tokenizer without truncation, padding or added special tokens."""
 
@@ -51,6 +62,11 @@ class Encoder:
         self.pieces: dict[bytes, bytes] = {}
         plain = self._plain
         self.drops_space = bool(plain("x y")) and plain(" x \n y ") == plain("x") + plain("y")
+        self.folds_case = plain("QXJAZ") == plain("qxjaz")
+        self.takes_words = self.folds_case and all(self._latin_word(w) == plain(w) for w in ("qxjaz", "\u00c9\u00dfqx\u0142"))
+        # Signs that never share a token with a word before them.
+        self.own_tokens = bytes(c for c in b".,;:!?*$%&#)" if plain(f"qx{chr(c) * 2}") == plain("qx") + plain(chr(c) * 2))
+        self.marks = frozenset(t.content.encode("utf-8")[0] for t in self.tokenizer.get_added_tokens_decoder().values())
 
     def _plain(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -59,21 +75,36 @@ class Encoder:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if not self.drops_space:
             return [np.array(self._plain(t), "<u4").tobytes() for t in texts]
-        split = [t.encode("utf-8").split() for t in texts]
         known, out = self.pieces, []
-        for pieces in split:
+        for text in texts:
+            pieces = text.encode("utf-8").split()
             try:
                 out.append(b"".join([known[p] for p in pieces]))
             except KeyError:
-                new = [p for p in dict.fromkeys(pieces) if p not in known]
-                if len(known) + len(new) > CACHED_PIECES:
+                if len(known) > CACHED_PIECES:
                     known.clear()
-                    new = list(dict.fromkeys(pieces))
-                for p, e in zip(new, self.tokenizer.encode_batch_fast([p.decode("utf-8") for p in new], add_special_tokens=False)):
-                    known[p] = np.array(e.ids, "<u4").tobytes()
-                out.append(b"".join([known[p] for p in pieces]))
+                out.append(b"".join([known.get(p) or self._piece(p) for p in pieces]))
         return out
 
+    def _piece(self, piece: bytes) -> bytes:
+        """The ids of a piece without white space, which is then known."""
+        plain = piece.lower() if self.folds_case and self.marks.isdisjoint(piece) else piece
+        word = plain.rstrip(self.own_tokens) if plain is not piece else piece
+        if word and word != plain and (word[-1:].isalnum() or word[-1] > 127 and _is_latin(word.decode("utf-8")[-1])):
+            ids = b"".join(self.pieces.get(p) or self._piece(p) for p in (word, plain[len(word) :]))
+        else:
+            text = plain.decode("utf-8")
+            if self.takes_words and _is_latin(text):
+                ids = np.array(self._latin_word(text), "<u4").tobytes()
+            else:
+                ids = np.array(self._plain(text), "<u4").tobytes()
+        self.pieces[piece] = ids
+        return ids
+
+    def _latin_word(self, word: str) -> list[int]:
+        """The ids of a word of Latin letters, straight from the merges: it needs no splitting."""
+        return [t.id for t in self.tokenizer.model.tokenize(word.lower().encode("utf-8").decode("latin-1").translate(_BYTE_SIGNS))]
+
     def decode(self, ids: bytes) -> str:
         return self.tokenizer.decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False)
 
