@@ -141,6 +141,11 @@ def _counts_of_counts(counts: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
 
 
+def _word_bits(bits: int) -> int:
+    """Words are far fewer than bigrams and get fewer shards."""
+    return bits * 2 // 3
+
+
 def _merged(runs: pd.DataFrame, folder: str, bits: int) -> pd.DataFrame:
     """Merges the runs of a shard into a file of the model.
 
@@ -161,7 +166,7 @@ def _merged(runs: pd.DataFrame, folder: str, bits: int) -> pd.DataFrame:
         ones = none + 1
         both = [np.concatenate(c) for c in ((n, none), (ones, none), (none, n), (none, n == 1), (none, n == 2), (none, n > 2))]
         about, sums, _ = _summed(np.concatenate([words, before]), both)
-        cuts = _by_shard(about, bits)
+        cuts = _by_shard(about, _word_bits(bits))
         for part, (k, *c) in enumerate(zip(np.split(about, cuts), *(np.split(x, cuts) for x in sums))):
             if len(k):
                 rows.append((part, "words", k.tobytes(), None, [_pack(x) for x in c], None))
@@ -248,7 +253,7 @@ def log_probabilities(model: Model, words: np.ndarray, before: np.ndarray) -> tu
     if not model.n_pairs:
         return np.zeros(len(words)), np.zeros(len(words))
     asked, back = np.unique(np.concatenate([words, before]), return_inverse=True)
-    about = _look_up(model.words, model.bits, asked, 6)
+    about = _look_up(model.words, _word_bits(model.bits), asked, 6)
     of, after = back[: len(words)], back[len(words) :]
     pairs, pair = np.unique(bigrams(before, words), return_inverse=True)
     seen = _look_up(model.pairs, model.bits, pairs, 1)[0][pair]
