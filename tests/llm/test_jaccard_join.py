@@ -25,7 +25,7 @@ def plainly(rows, n, percent):
 
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
 def test_components_equal_those_of_all_pairs(spark, monkeypatch, words, percent):
-    monkeypatch.setattr(join, "SMALL", 3)
+    monkeypatch.setattr(join, "BLOCK", 5)
     rng = random.Random(percent)
     pool = [f"w{i}" for i in range(50)]
     texts = [None, "", " \n", "a", "A", "a b", "a\tB ", *("x y z " + w for w in "abcabc")]

@@ -9,12 +9,13 @@ and each near pair shares one.  Sizes are distances from the empty set; nodes ne
 upper end of a size class also join the next one, as its windows demand.
 
 Joins.  In each region the node in most regions becomes its pivot, and all others
-measure their distance to it.  Those within the threshold are linked.  The rest of the
-region falls into the pivot's cell (up to twice the threshold, as the triangle
-inequality says that nothing further can be near what is linked to the pivot) and the
-cell outside it (beyond the threshold); nodes in between go to both.  Cells are
-joined in the same way, until a cell is one component or small enough to compare
-its remaining pairs.  So components are exact, without listing all pairs of a group.
+measure their distance to it.  Those within the threshold are linked.  Up to twice the
+threshold they form the pivot's cell: by the triangle inequality, nothing further is
+near a node linked to the pivot.  Nodes beyond the threshold stay in the region, which
+is cut again round a new pivot; those in between belong to both.  Cells and regions
+that are one component are done.  In the others all nodes are compared, in blocks of
+bounded size that give one link per node.  So components are exact, and no step lists
+the pairs of a group.
 
 Null texts and texts without words have no shingles and link with nothing.  Repeated
 keys are rows of their own; rows without a key link with nothing.
@@ -35,8 +36,8 @@ from tidemark.sources.tables import read_table
 
 #: Words of a shingle and the least similarity, in per cent, of linked documents.
 WORDS, PERCENT = 5, 80
-#: Cells of up to this many nodes compare their remaining pairs.
-SMALL = 16
+#: Times that regions are cut round pivots before what is left is compared, in blocks of so many nodes.
+LEVELS, BLOCK = 2, 512
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -144,35 +145,68 @@ def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "common", (F.col("sum") - F.col("common")).alias("union")).distinct()
 
 
-def _links(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """Links (a, b) that connect all nodes which near pairs connect."""
-    is_near = 100 * F.col("common") >= percent * F.col("union")
+def _linked(group: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links each node of up to two blocks to the least node it reaches within them."""
+    held = group["held"].tolist()
+    sizes, nodes = np.array([len(h) for h in held]), group["node"].to_numpy(np.int64)
+    _, column, count = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(nodes)), sizes)
+    shared = count > 1
+    place = np.cumsum(shared) - 1
+    row, column = row[shared[column]], place[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(nodes), len(nodes)), np.float32)
+    for first in range(0, int(shared.sum()), 4096):  # so many shingles at once
+        part = slice(*np.searchsorted(column, [first, first + 4096]))
+        held_by = np.zeros((len(nodes), 4096), np.float32)
+        held_by[row[part], column[part] - first] = 1
+        common += held_by @ held_by.T
+    i, j = np.nonzero(100 * common >= percent * (sizes[:, None] + sizes - common))
+    least, before = nodes.copy(), None
+    while before is None or (before != least).any():
+        before = least.copy()
+        np.minimum.at(least, i, before[j])
+    return pd.DataFrame({"a": nodes, "b": least})[nodes != least]
+
+
+def _still_open(cells: DataFrame, groups: DataFrame) -> DataFrame:
+    """The cells (region, node) that hold nodes of more than one component."""
+    placed = cells.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = placed.groupBy("region").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("size"))
+    return cells.join(mixed.where("least != most").select("region", "size"), "region")
+
+
+def _compared(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links within cells (region, node, size), compared in pairs of blocks of bounded size."""
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda k: F.struct(F.least(k, own).alias("low"), F.greatest(k, own).alias("high")))
+    dealt = cells.select("region", "node", F.explode(pairs).alias("pair")).join(sets, "node")
+    return dealt.groupBy("region", "pair").applyInPandas(lambda g: _linked(g, percent), "a long, b long")
+
+
+def _groups(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The component of each linked node."""
     apart = 1 - F.col("common") / F.col("union")
-    window = 2 * (1 - percent / 100) + 1e-9
-    links = None
-    while True:
+    near = 1 - percent / 100 + 1e-9
+    links, cells = None, None
+    for _ in range(LEVELS):
         rank = regions.groupBy("node").agg(F.count("*").alias("rank"))
-        sizes = regions.join(rank, "node").groupBy("region").agg(F.max(F.struct("rank", "node")).alias("top"), F.count("*").alias("size"), F.max("measured").alias("measured"))
-        pivots = sizes.select("region", F.col("top.node").alias("pivot"), (F.col("measured") & (F.col("size") <= SMALL)).alias("last"))
-        placed = regions.drop("measured").join(pivots, "region")
-        to_pivot = placed.where("not last and node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-        rest = placed.where("last").select("region", "node", "component", "apart")
-        other = rest.select("region", F.col("node").alias("b"), F.col("component").alias("b_component"), F.col("apart").alias("b_apart"))
-        remaining = rest.join(other, "region").where((F.col("node") < F.col("b")) & (F.col("component") != F.col("b_component")) & (F.abs(F.col("apart") - F.col("b_apart")) <= window / 2))
-        measured = written(_measured(to_pivot.unionByName(remaining.select(F.col("node").alias("a"), "b")).distinct(), sets), "measured")
-        new = measured.where(is_near).select("a", "b")
+        pivots = regions.join(rank, "node").groupBy("region").agg(F.max(F.struct("rank", "node")).alias("top")).select("region", F.col("top.node").alias("pivot"))
+        placed = regions.join(pivots, "region").where("node != pivot")
+        measured = written(_measured(placed.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets), "measured")
+        new = measured.where(100 * F.col("common") >= percent * F.col("union")).select("a", "b")
         links = new if links is None else links.unionByName(new)
         groups = components(links)
-        cells = placed.where("not last and node != pivot").drop("apart", "component").join(measured.select(F.col("a").alias("node"), F.col("b").alias("pivot"), apart.alias("apart")), ["node", "pivot"])
-        inside = F.when(F.col("apart") <= window, F.xxhash64("region", F.lit(1)))
-        outside = F.when(F.col("apart") > window / 2, F.xxhash64("region", F.lit(2)))
-        cells = cells.select("node", "apart", F.explode(F.array_compact(F.array(inside, outside))).alias("region"))
-        cells = cells.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        open_ = cells.groupBy("region").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most").select("region")
-        regions = cells.join(open_, "region").select("region", "node", "component", "apart", F.lit(True).alias("measured"))
-        regions = written(regions, "regions")
-        if regions.isEmpty():
-            return groups
+        around = measured.where(apart <= 2 * near)
+        inside = around.select(F.col("b").alias("region"), F.col("a").alias("node")).unionByName(around.select(F.col("b").alias("region"), F.col("b").alias("node")).distinct())
+        cells = inside if cells is None else cells.unionByName(inside).distinct()
+        beyond = measured.where(apart > near - 2e-9).select(F.col("a").alias("node"), F.col("b").alias("pivot"))
+        outside = placed.join(beyond, ["node", "pivot"]).select("region", "node")
+        regions = written(_still_open(outside, groups).select("region", "node"), "regions")
+    rest = _still_open(cells, groups).unionByName(_still_open(regions, groups))
+    return components(links.unionByName(written(_compared(rest, sets, percent), "compared")))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -190,8 +224,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     one_each = rows.where(linkable).join(regions.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
     sets = docs.join(one_each, "key").select(F.col("node").alias("wanted"), whole("text").alias("s")).where("s.node = wanted")
     sets = written(sets.select("s.*"), "shingles")
-    start = regions.select("region", "node", F.lit(None).cast("long").alias("component"), F.lit(None).cast("double").alias("apart"), F.lit(False).alias("measured"))
-    groups = _links(start, sets, percent)
+    groups = _groups(regions, sets, percent)
     placed = rows.join(groups, "node", "left").withColumn("component", F.when(linkable, F.coalesce("component", "node")))
     least = placed.where(linkable).groupBy("component").agg(F.min("key").alias("component_id"))
     return placed.join(least, "component", "left").select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id"))
