@@ -159,3 +159,39 @@ def test_merged_reads_ignore_partition_counts(spark, tmp_path, changes, partitio
             assert _ages(lake.read_merged(as_of)) == want
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_rows_in_any_order_with_compaction_after_each_batch(spark, tmp_path, seed):
+    """Late hours, late deletes and a second checkpoint lose nothing, in the lake and in the catalog."""
+    import random
+
+    from tidemark.streaming.lake_upsert import upsert_batch
+
+    rows = _rows()
+    random.Random(seed).shuffle(rows)
+    root = str(tmp_path / "lake")
+    for k in range(5):
+        lake = users_lake(spark, root)
+        upsert_batch(lake, log_frame(spark, rows[k::5]), k % 3, users_lake_changes, catalog=("lake_late", f"users{seed}"), writer=f"run{k // 3}")
+    for as_of, want in EXPECTED.items():
+        assert _ages(lake.read_merged(as_of)) == want
+    assert _ages(spark.table(f"lake_late.users{seed}_rt")) == EXPECTED[3]
+    lake.compact(3)
+    assert _ages(lake.read_optimized()) == EXPECTED[3]
+
+
+def test_readers_see_later_commits(spark, tmp_path, changes):
+    writer, reader = (users_lake(spark, str(tmp_path / "lake")) for _ in range(2))
+    for n in (1, 2, 3):
+        writer.write_changes(changes.where(f"`commit` = {n}"), piece=n)
+        assert _ages(reader.read_merged()) == EXPECTED[n]
+
+
+def test_table_of_part_files_streams_like_one_file(spark, tmp_path, data_dir):
+    from tidemark.plans.lake_jobs import users_to_lake
+
+    log = spark.read.parquet(f"{data_dir}/sf0.001/change_log.parquet")
+    log.repartition(6, "topic", "partition").write.parquet(str(tmp_path / "change_log.parquet"))
+    want = sorted(map(str, users_to_lake(spark, f"{data_dir}/sf0.001").collect()))
+    assert want and sorted(map(str, users_to_lake(spark, str(tmp_path)).collect())) == want

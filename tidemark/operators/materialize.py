@@ -140,9 +140,8 @@ def combine_summaries(per_bucket: DataFrame, keys: Sequence[str], columns: Seque
 def merge_events_from_base(base: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Turn a compacted base back into events: its winner and its last delete.
 
-    Folding these together with later changes gives the same result as folding
-    all original changes, because each key's later changes follow its base
-    positions.
+    Together with ``spare_versions`` and any other changes they fold to what all
+    original changes fold to.
     """
     winner = base.where(~F.col("deleted")).select(
         *keys, F.lit("c").alias("op"), F.col("win_seq").alias("seq"), *columns
@@ -151,3 +150,28 @@ def merge_events_from_base(base: DataFrame, keys: Sequence[str], columns: Sequen
         *keys, F.lit("d").alias("op"), F.col("del_seq").alias("seq"), *[F.lit(None).alias(c) for c in columns]
     )
     return winner.unionByName(delete, allowMissingColumns=True)
+
+
+def spare_versions(
+    changes: DataFrame,
+    keys: Sequence[str],
+    order_col: str | None,
+    seq_col: str = "seq",
+    bucket: Column | None = None,
+) -> DataFrame:
+    """Versions after their key's last delete that no later version outranks, besides the winner.
+
+    One of them wins if a delete that lies after the winner turns up late.  They
+    are found per (key, bucket) first, as in ``precombine``, so a hot key is
+    spread over its buckets.
+    """
+    seq = F.col(seq_col)
+    rank = F.struct(*version_rank(order_col, seq_col))
+    found = changes.withColumns({"_bucket": bucket if bucket is not None else seq["file_no"], "_del": F.col("op") == "d"})
+    for part in ([*keys, "_bucket"], list(keys)):
+        later = Window.partitionBy(*part).orderBy(seq.desc()).rowsBetween(Window.unboundedPreceding, -1)
+        best, gone = F.max(F.when(~F.col("_del"), rank)).over(later), F.max("_del").over(later)
+        found = found.withColumns({"_best": best, "_gone": gone})
+        found = found.where(~F.coalesce("_gone", F.lit(False)) & (F.col("_del") | F.col("_best").isNull() | (rank > F.col("_best"))))
+    top = F.max(F.when(~F.col("_del"), rank)).over(Window.partitionBy(*keys))
+    return found.withColumn("_top", top).where(~F.col("_del") & (rank < F.col("_top"))).select(*changes.columns)

@@ -22,11 +22,17 @@ def read_table_stream(
 
     The file source records which files each micro-batch consumed in the
     query's checkpoint, so a restarted query neither skips nor repeats input.
-    The folder is watched for files named like the table.
+    A table that is a folder of part files is watched for new ones; else the
+    folder is watched for files named like the table.
     Options such as ``maxFilesPerTrigger`` pass through.
     """
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory():
+        folder = path
+    else:
+        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.parquet(folder)
