@@ -3,6 +3,8 @@ rolling part numbers, the file manifest and the archive writer."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,7 +102,7 @@ def start_line_archive(
         latest = _latest_batch(spark, root)
         carry = None if latest is None else spark.read.parquet(f"{root}/batch={latest}/state")
         parts = roll_parts(batch, carry=carry, with_state=True, **rules).persist()
-        staging = f"{root}/_staging/{batch_id}"
+        staging = f"{root}/_staging/{batch_id}-{uuid.uuid4().hex}"  # an attempt that failed midway leaves its own
         try:
             write_parts(parts, f"{staging}/files")
             parts.select("line_no", "bucket", "part_no", "bytes").write.parquet(f"{staging}/placed")

@@ -69,8 +69,8 @@ def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def reject_bad_events(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine messages that are neither change events, tombstones nor DDL."""
-    _, bad = split_rejects(distinct_messages(read_change_log(spark, folder)))
-    return bad
+    _, bad = split_rejects(read_change_log(spark, folder))
+    return distinct_messages(bad)
 
 
 def dedupe_redelivered(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,8 +82,8 @@ def dedupe_redelivered(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_changes(spark: SparkSession, folder: str) -> DataFrame:
     """DDL events of captured tables, listed and not applied."""
-    msgs = classified_messages(distinct_messages(read_change_log(spark, folder)))
-    return msgs.where(F.col("kind") == "ddl").select(
+    msgs = classified_messages(read_change_log(spark, folder))
+    return distinct_messages(msgs.where(F.col("kind") == "ddl")).select(
         F.col("src.db").alias("db"),
         F.col("src.table").alias("table"),
         file_number(F.col("src.file")).alias("file_no"),
@@ -116,15 +116,15 @@ def capture_shards(events: DataFrame, db_pattern: str, table_pattern: str) -> Da
 
 def capture_tables_query(spark: SparkSession, folder: str) -> DataFrame:
     """Events of shop.users and eu1_test.items_00 only (databases shop and eu1_test)."""
-    events = valid_events(read_change_log(spark, folder))
-    picked = capture_tables(events, ["shop", "eu1_test"], ["shop.users", "eu1_test.items_00"])
+    events = valid_events(read_change_log(spark, folder), dedupe=False)
+    picked = distinct_messages(capture_tables(events, ["shop", "eu1_test"], ["shop.users", "eu1_test.items_00"]))
     return picked.select("topic", "partition", "offset", "db", "table", "op")
 
 
 def capture_shards_query(spark: SparkSession, folder: str) -> DataFrame:
     """All items shards ``<name>_test.items_NN`` as one stream keyed by (db, table, id)."""
-    events = valid_events(read_change_log(spark, folder))
-    picked = capture_shards(events, r"[a-zA-Z\d]+_test", r"[a-zA-Z\d]+_test.items_[0-9][0-9]")
+    events = valid_events(read_change_log(spark, folder), dedupe=False)
+    picked = distinct_messages(capture_shards(events, r"[a-zA-Z\d]+_test", r"[a-zA-Z\d]+_test.items_[0-9][0-9]"))
     image = chosen_image(
         F.col("op"),
         F.from_json("before_json", ITEMS_IMAGE_SCHEMA),

@@ -41,27 +41,16 @@ def capture_lag_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_0
     )
 
 
-def distinct_keys_changed_approx(spark: SparkSession, folder: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct row keys changed per topic and UTC day of arrival.
+def distinct_keys_changed_approx(spark: SparkSession, folder: str, log2_size: int = 14) -> DataFrame:
+    """Approximate distinct row keys changed per topic and UTC day of arrival, in one pass.
 
-    HyperLogLog++ sketches every (topic, day); groups whose estimate is small
-    are recounted exactly from the rows of those groups only.
+    A theta sketch keeps up to ``2 ** log2_size`` keys: counts below that are
+    exact, and the standard error above it is 0.8 % by default.
     """
-    msgs = distinct_messages(
-        read_change_log(spark, folder).where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    )
+    msgs = read_change_log(spark, folder).where(F.col("key").isNotNull() & F.col("value").isNotNull())
     day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("timestamp")) / _DAY_MICROS).cast("int"))
-    rows = msgs.select("topic", day.alias("day"), "key")
-    approx = rows.groupBy("topic", "day").agg(F.approx_count_distinct("key", rsd).alias("approx_keys"))
-    small = approx.where(F.col("approx_keys") < exact_below).select("topic", "day")
-    exact = (
-        rows.join(broadcast_if_small(small), on=["topic", "day"], how="left_semi")
-        .groupBy("topic", "day")
-        .agg(F.count_distinct("key").alias("exact_keys"))
-    )
-    return approx.join(exact, on=["topic", "day"], how="left").select(
-        "topic", "day", F.coalesce("exact_keys", "approx_keys").cast("long").alias("approx_keys")
-    )
+    sketch = F.theta_sketch_agg("key", log2_size)
+    return msgs.groupBy("topic", day.alias("day")).agg(F.theta_sketch_estimate(sketch).cast("long").alias("approx_keys"))
 
 
 def hot_keys_topk(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

@@ -65,8 +65,9 @@ def apply_schema_changes(spark: SparkSession, folder: str) -> DataFrame:
         F.max(F.struct(F.col("a.version").alias("k"), F.col("a.action").alias("action"), F.col("a.type").alias("type"))).alias("last")
     )
     changed = per_column.groupBy("db", "table", "version", "from_seq").agg(
-        F.collect_list(F.struct("column", F.col("last.action").alias("action"), F.col("last.type").alias("type"))).alias("changes")
+        F.array_sort(F.collect_list(F.struct("last.k", "column", "last.action", "last.type"))).alias("changes")
     )
+    changed = changed.withColumn("changes", F.transform("changes", lambda c: F.struct(c["column"].alias("column"), c["action"].alias("action"), c["type"].alias("type"))))
     versions = changed.withColumn("to_seq", F.lead("from_seq").over(Window.partitionBy("db", "table").orderBy("version")))
 
     events = valid_events(log).where(F.col("connector") == "mysql").withColumn("seq", mysql_seq())

@@ -39,7 +39,8 @@ def _unseen(batch: DataFrame, path: str, time_col: str) -> DataFrame:
         return batch
     hours = [r[0] for r in batch.select(_arrival_hour(time_col)).distinct().collect()]
     seen = (
-        spark.read.option("basePath", path)
+        spark.read.schema(batch.select(*ID_COLUMNS, F.lit(0).cast("long").alias("hour")).schema)  # a batch may hold no ids
+        .option("basePath", path)
         .parquet(*[f"{path}/{p}/ids" for p in pieces])
         .where(F.col("hour").isin(hours))
         .select(*ID_COLUMNS)
