@@ -38,6 +38,8 @@ from tidemark.sources.tables import read_table
 WORDS, PERCENT = 5, 80
 #: Times that regions are cut round pivots before what is left is compared, in blocks of so many nodes.
 LEVELS, BLOCK = 2, 512
+#: Shingles that a task gives back in one batch.
+SHINGLES_AT_ONCE = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -99,6 +101,27 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("key", sketch("text").alias("s")).select("key", "s.*")
 
 
+def _held(texts: DataFrame, words: int) -> DataFrame:
+    """The shingles of each node, from rows (node, text); texts of other nodes under a repeated key are left out."""
+
+    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            nodes, held, size = [], [], 0
+            for node, text in zip(batch["node"], batch["text"]):
+                found = shingles(text, words)
+                if _node(found) == node:
+                    nodes.append(node)
+                    held.append(found.view(np.int64))
+                    size += len(found)
+                if size >= SHINGLES_AT_ONCE:
+                    yield pd.DataFrame({"node": nodes, "held": held})
+                    nodes, held, size = [], [], 0
+            if nodes:
+                yield pd.DataFrame({"node": nodes, "held": held})
+
+    return texts.mapInPandas(whole, "node long, held array<long>")
+
+
 def _regions(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The nodes of each region, a bucket that at least two nodes share; equal regions count once."""
     bits = max(4, (2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
@@ -215,15 +238,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     rows = written(_sets(docs, words), "sets")
     regions = written(_regions(docs.where("key is not null"), words, percent), "regions")
 
-    @F.pandas_udf("node long, held array<long>")
-    def whole(texts: pd.Series) -> pd.DataFrame:
-        held = [shingles(t, words) for t in texts]
-        return pd.DataFrame({"node": pd.Series(map(_node, held), dtype="int64"), "held": pd.Series([h.view(np.int64) for h in held], dtype=object)})
-
     linkable = (F.col("n") > 0) & F.col("key").isNotNull()
     one_each = rows.where(linkable).join(regions.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
-    sets = docs.join(one_each, "key").select(F.col("node").alias("wanted"), whole("text").alias("s")).where("s.node = wanted")
-    sets = written(sets.select("s.*"), "shingles")
+    sets = written(_held(docs.join(one_each, "key").select("node", "text"), words), "shingles")
     groups = _groups(regions, sets, percent)
     placed = rows.join(groups, "node", "left").withColumn("component", F.when(linkable, F.coalesce("component", "node")))
     least = placed.where(linkable).groupBy("component").agg(F.min("key").alias("component_id"))
