@@ -29,16 +29,20 @@ def _to_least(links: DataFrame, larger_only: bool) -> DataFrame:
     return out.where("a != b").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether each node is either a centre or linked to one centre only."""
+    ends = links.select(F.col("b").alias("node"), F.lit(1).alias("to"), F.lit(0).alias("centre"))
+    ends = ends.unionByName(links.select(F.col("a").alias("node"), F.lit(0).alias("to"), F.lit(1).alias("centre")))
+    return ends.groupBy("node").agg(F.sum("to").alias("to"), F.max("centre").alias("centre")).where("to + centre > 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """A row per node of ``links`` (a, b): node, and component, the least node it can reach.
 
     Links to itself and repeated links change nothing; a node without other links has no row.
     """
-    links = written(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
-    seen = None
+    links = written(links.where("a != b").distinct(), "links")
     while True:
         links = written(_to_least(_to_least(links, True), False), "links")
-        state = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if state == seen:
+        if _settled(links):
             return links.select(F.col("b").alias("node"), F.col("a").alias("component")).unionByName(links.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct())
-        seen = state

@@ -222,6 +222,7 @@ def _groups(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         new = measured.where(100 * F.col("common") >= percent * F.col("union")).select("a", "b")
         links = new if links is None else links.unionByName(new)
         groups = components(links)
+        links = groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
         around = measured.where(apart <= 2 * near)
         inside = around.select(F.col("b").alias("region"), F.col("a").alias("node")).unionByName(around.select(F.col("b").alias("region"), F.col("b").alias("node")).distinct())
         cells = inside if cells is None else cells.unionByName(inside).distinct()
