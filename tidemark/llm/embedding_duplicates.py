@@ -3,8 +3,8 @@
 Vectors are scaled to length 1, where a cosine of 0.9 is a distance of sqrt(0.2).
 Each table projects them on random Gaussian directions and cuts each projection into
 steps; vectors with equal steps share a bucket.  Equal vectors are one node with a
-count.  Within a bucket all nodes are compared, in blocks of bounded size, and each
-pair counts only in the first table where it meets, so no pair is listed or counted
+count.  Within a bucket all nodes are compared, in blocks of bounded size (a block may
+hold many small buckets), and each pair counts only in the first table where it meets, so no pair is listed or counted
 twice.  At the threshold itself a pair meets in some table with a probability of
 0.999; closer pairs meet more surely.
 
@@ -49,7 +49,7 @@ def _codes(unit: np.ndarray) -> np.ndarray:
 
 
 def _linked(group: pd.DataFrame) -> pd.DataFrame:
-    """For each node of two blocks, the copies it links to across them and the least node it reaches."""
+    """For each node of two blocks, or of one with many small buckets, the copies it links to across them and the least node it reaches."""
     table = int(group["table"].iloc[0])
     unit, codes = _unit(group["vector"].tolist()), np.stack(group["codes"].tolist())
     home = (group["side"] == 0).to_numpy()
@@ -60,7 +60,8 @@ def _linked(group: pd.DataFrame) -> pd.DataFrame:
     if one_block:
         np.fill_diagonal(near, False)
     i, j = np.nonzero(near)
-    new = ~(codes[first[i], :table] == codes[second[j], :table]).any(1)
+    equal = codes[first[i], : table + 1] == codes[second[j], : table + 1]
+    new = equal[:, table] & ~equal[:, :table].any(1)
     i, j = first[i[new]], second[j[new]]
     nodes, copies = group["node"].to_numpy(np.int64), group["copies"].to_numpy(np.int64)
     links, least = np.zeros(len(group), np.int64), nodes.copy()
@@ -100,9 +101,11 @@ def linked_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embed
     full = met.groupBy("table", "code", "size").agg(F.count("*").alias("n")).where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
     placed = met.join(full, ["table", "code", "size"]).withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, "own").alias("low"), F.greatest(k, "own").alias("high")))
-    pairs = placed.select("node", "table", "code", "size", "own", F.explode(others).alias("pair"))
+    packs = 2 * coded.count() // BLOCK + 1
+    bucket = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("code"), F.lit(packs))).otherwise(F.col("code"))
+    pairs = placed.select("node", "table", bucket.alias("bucket"), (F.col("blocks") == 1).alias("packed"), "size", "own", F.explode(others).alias("pair"))
     pairs = pairs.withColumns({"side": (F.col("own") != F.col("pair.low")).cast("int"), "alone": F.col("pair.low") == F.col("pair.high")})
-    compared = pairs.join(coded.drop("size"), "node").groupBy("table", "code", "size", "pair")
+    compared = pairs.join(coded.drop("size"), "node").groupBy("table", "bucket", "packed", "size", "pair")
     linked = written(compared.applyInPandas(lambda g: _linked(g), "node long, links long, least long"), "linked")
     groups = components(linked.select(F.col("node").alias("a"), F.col("least").alias("b")))
     counts = linked.groupBy("node").agg(F.sum("links").alias("links"))
