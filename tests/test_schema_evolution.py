@@ -2,7 +2,7 @@
 
 import json
 
-from changelog_rows import mysql_event, write_log
+from changelog_rows import mysql_event, sqlserver_event, write_log
 from tidemark.plans.schema_evolution import apply_schema_changes
 
 TOPIC = "mysqlsrv.eu1_test.items_01"
@@ -37,3 +37,48 @@ def test_images_follow_the_schema_in_force(spark, tmp_path):
     assert dict(got[3].image) == {"id": "1", "a": "2", "t_modified": "y", "b": "7"}
     assert (got[6].schema_version, got[6].schema) == (2, "id INT, a INT, t_modified VARCHAR(64), b INT")
     assert dict(got[1].image) == {"id": "1", "a": "1", "t_modified": "x"}
+
+
+def test_sql_server_tables_follow_their_own_ddl(spark, tmp_path):
+    folder = str(tmp_path)
+    items, other = "mssqlsrv.shop.dbo.items", "mysqlsrv.shop.items"
+
+    def lsn(n):
+        return f"0000002A:{n:08X}:0003"
+
+    def ddl(text, n):
+        source = {"connector": "sqlserver", "db": "shop", "schema": "dbo", "table": "items",
+                  "commit_lsn": lsn(n), "change_lsn": lsn(n), "event_serial_no": 1}
+        return json.dumps({"source": source, "ddl": text})
+
+    old, new = {"id": 1, "a": 1, "t_modified": "x"}, {"id": 1, "a": 2, "t_modified": "y", "note": "n"}
+    rows = [
+        (items, 0, 1, 0, None, sqlserver_event("r", None, old, lsn(0))),
+        (items, 0, 2, 1, None, sqlserver_event("c", None, new, lsn(30), lsn(30), 1)),  # arrives before the DDL events
+        (items, 0, 3, 2, None, sqlserver_event("c", None, old, lsn(9), lsn(9), 1)),
+        ("mssqlsrv.shop", 0, 4, 3, None, ddl("ALTER TABLE items ADD note VARCHAR(40)", 10)),
+        ("mssqlsrv.shop", 0, 5, 4, None, ddl("ALTER TABLE items ADD CONSTRAINT c UNIQUE (id)", 11)),
+        ("mssqlsrv.shop", 0, 6, 5, None, ddl("ALTER TABLE items ALTER COLUMN a BIGINT", 20)),
+        ("mssqlsrv.shop", 0, 7, 6, None, ddl("ALTER TABLE items DROP COLUMN note", 40)),
+        (items, 0, 8, 7, None, sqlserver_event("u", new, new, lsn(15), lsn(15), 2)),
+        (items, 0, 9, 8, None, sqlserver_event("d", new, None, lsn(41), lsn(41), 1)),
+        (other, 0, 10, 9, None, mysql_event("c", None, old, "shop", "items", 7, 10)),
+        ("mysqlsrv.shop.not_captured", 0, 11, 10, None, mysql_event("c", None, old, "shop", "not_captured", 7, 11)),
+    ]
+    write_log(spark, folder, rows)
+    spark.createDataFrame(
+        [(items, "sqlserver", "shop", "dbo", "items", []), (other, "mysql", "shop", None, "items", ["id"])],
+        "topic STRING, connector STRING, db STRING, schema_name STRING, table_name STRING, key_columns ARRAY<STRING>",
+    ).write.parquet(f"{folder}/capture_sources.parquet")
+    got = {r.offset: (r.schema_version, r.schema, dict(r.image)) for r in apply_schema_changes(spark, folder).collect()}
+    as_text = {k: str(v) for k, v in new.items()}
+    start = "id INT, a INT, t_modified STRING"
+    first = (0, start, {k: str(v) for k, v in old.items()})
+    assert got == {
+        1: first,
+        3: first,
+        8: (1, f"{start}, note VARCHAR(40)", as_text),
+        2: (2, "id INT, a BIGINT, t_modified STRING, note VARCHAR(40)", as_text),
+        9: (3, "id INT, a BIGINT, t_modified STRING", {k: v for k, v in as_text.items() if k != "note"}),
+        10: first,
+    }

@@ -2,9 +2,13 @@
 
 DDL events of a table are few (metadata), so the schema versions they
 define are built as a small table and broadcast behind a size check.  Each
-change event is matched to the version in force at its log position (the
-newest DDL of its table at a lower position) and its image is read with
-that version's columns.
+change event of a table in the catalog is matched to the version in force at
+its log position (the newest DDL of its table at a lower position) and its
+image is read with that version's columns.
+
+MySQL and SQL Server fill different position fields.  One struct holds the
+fields of both: within a table those of the other connector are all null or
+all equal, so they never decide the order.
 """
 
 from __future__ import annotations
@@ -15,34 +19,49 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.envelope import file_number
-from tidemark.operators.changes import USERS_TOPIC, chosen_image, mysql_seq
-from tidemark.sources.catalog import broadcast_if_small
+from tidemark.operators.changes import USERS_TOPIC, chosen_image, is_log_event
+from tidemark.sources.catalog import broadcast_if_small, read_capture_sources
 from tidemark.sources.change_log import classified_messages, distinct_messages, read_change_log, valid_events
 
 #: Columns (name, type) of the captured tables before any DDL.
 ITEMS_INITIAL_SCHEMA = [("id", "INT"), ("a", "INT"), ("t_modified", "STRING")]
 USERS_INITIAL_SCHEMA = [("uuid", "STRING"), ("name", "STRING"), ("age", "INT"), ("ts", "TIMESTAMP(3)"), ("part", "STRING")]
 
-_ALTER = r"(?i)^\s*ALTER\s+TABLE\s+\S+\s+(ADD|MODIFY|DROP)\s+COLUMN\s+`?(\w+)`?\s*(.*?)\s*;?\s*$"
+#: Log position fields of both connectors; the message id breaks ties.
+_POSITION = ["file_no", "pos", "row", "commit_lsn", "change_lsn", "event_serial_no", "partition", "offset"]
+
+#: What ADD may be followed by, if not by a column.
+_NO_COLUMN = "COLUMN|CONSTRAINT|PRIMARY|UNIQUE|FOREIGN|INDEX|KEY|FULLTEXT|SPATIAL|CHECK|DEFAULT|PARTITION|PERIOD"
+#: Action, column and type; ADD can go without COLUMN, and ALTER COLUMN can set other things than a type.
+_ALTER = (
+    r"(?i)^\s*ALTER\s+TABLE\s+\S+\s+(ADD|MODIFY|ALTER|DROP)"
+    rf"(?:\s+COLUMN|(?<=ADD)(?!\s+(?:{_NO_COLUMN})\b))"
+    r"""\s+[`"\[]?(\w++)[`"\]]?\s*+(?!(?:SET|ADD|DROP)\s)(.*?)\s*;?\s*$"""
+)
+
 
+def ddl_actions(messages: DataFrame, captured: DataFrame) -> DataFrame:
+    """Column actions of the captured tables' DDL events: (topic, seq, action, column, type); other DDL is ignored.
 
-def ddl_actions(messages: DataFrame) -> DataFrame:
-    """Column actions of DDL events: (db, table, seq, action, column, type); other DDL is ignored."""
+    DDL events travel on a topic of their database; ``topic`` is that of the table.
+    """
+    src = F.col("src")
     ddl = messages.where(F.col("kind") == "ddl").select(
-        F.col("src.db").alias("db"),
-        F.col("src.table").alias("table"),
-        F.struct(
-            F.lit(1).alias("log"),
-            file_number(F.col("src.file")).alias("file_no"),
-            F.col("src.pos").alias("pos"),
-            F.col("src.row").alias("row"),
-            F.col("partition"),
-            F.col("offset"),
-        ).alias("seq"),
+        "partition",
+        "offset",
+        file_number(src["file"]).alias("file_no"),
+        *[src[c].alias(c) for c in ("connector", "db", "schema", "table", "pos", "row", "commit_lsn", "change_lsn", "event_serial_no")],
         F.col("env.ddl").alias("ddl"),
     )
-    return ddl.select(
-        "db", "table", "seq",
+    of_table = (
+        (ddl["connector"] == captured["connector"])
+        & (ddl["db"] == captured["db"])
+        & ddl["schema"].eqNullSafe(captured["schema_name"])
+        & (ddl["table"] == captured["table_name"])
+    )
+    return ddl.join(captured, of_table).select(
+        captured["topic"],
+        F.struct(F.lit(1).alias("log"), *_POSITION).alias("seq"),
         F.upper(F.regexp_extract("ddl", _ALTER, 1)).alias("action"),
         F.regexp_extract("ddl", _ALTER, 2).alias("column"),
         F.regexp_extract("ddl", _ALTER, 3).alias("type"),
@@ -50,35 +69,38 @@ def ddl_actions(messages: DataFrame) -> DataFrame:
 
 
 def apply_schema_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every MySQL change event read under the schema in force at its position.
+    """Every change event of the captured tables read under the schema in force at its position.
 
     Columns: message id, db, table, op, ``schema_version`` (number of column
     DDLs applied), ``schema`` (the columns in force as ``name TYPE`` text) and
     ``image``, the event's image restricted to those columns.
     """
     log = distinct_messages(read_change_log(spark, folder))
-    actions = broadcast_if_small(ddl_actions(classified_messages(log)))
-    w = Window.partitionBy("db", "table").orderBy("seq")
+    captured = broadcast_if_small(
+        read_capture_sources(spark, folder).select("topic", "connector", "db", "schema_name", "table_name").distinct()
+    )
+    actions = broadcast_if_small(ddl_actions(classified_messages(log), captured))
+    w = Window.partitionBy("topic").orderBy("seq")
     steps = actions.withColumn("version", F.row_number().over(w))
-    history = steps.alias("v").join(steps.alias("a"), on=["db", "table"]).where(F.col("a.version") <= F.col("v.version"))
-    per_column = history.groupBy("db", "table", F.col("v.version").alias("version"), F.col("v.seq").alias("from_seq"), F.col("a.column").alias("column")).agg(
+    history = steps.alias("v").join(steps.alias("a"), on="topic").where(F.col("a.version") <= F.col("v.version"))
+    per_column = history.groupBy("topic", F.col("v.version").alias("version"), F.col("v.seq").alias("from_seq"), F.col("a.column").alias("column")).agg(
         F.max(F.struct(F.col("a.version").alias("k"), F.col("a.action").alias("action"), F.col("a.type").alias("type"))).alias("last")
     )
-    changed = per_column.groupBy("db", "table", "version", "from_seq").agg(
+    changed = per_column.groupBy("topic", "version", "from_seq").agg(
         F.array_sort(F.collect_list(F.struct("last.k", "column", "last.action", "last.type"))).alias("changes")
     )
     changed = changed.withColumn("changes", F.transform("changes", lambda c: F.struct(c["column"].alias("column"), c["action"].alias("action"), c["type"].alias("type"))))
-    versions = changed.withColumn("to_seq", F.lead("from_seq").over(Window.partitionBy("db", "table").orderBy("version")))
+    versions = changed.withColumn("to_seq", F.lead("from_seq").over(Window.partitionBy("topic").orderBy("version")))
 
-    events = valid_events(log).where(F.col("connector") == "mysql").withColumn("seq", mysql_seq())
+    events = valid_events(log).join(captured, "topic", "left_semi")
+    events = events.withColumn("seq", F.struct(is_log_event(F.col("op")).alias("log"), *_POSITION))
     base = F.when(F.col("topic") == USERS_TOPIC, _schema_literal(USERS_INITIAL_SCHEMA)).otherwise(
         _schema_literal(ITEMS_INITIAL_SCHEMA)
     )
     matched = events.join(
         broadcast_if_small(versions),
         on=[
-            events["db"] == versions["db"],
-            events["table"] == versions["table"],
+            events["topic"] == versions["topic"],
             events["seq"] > versions["from_seq"],
             versions["to_seq"].isNull() | (events["seq"] < versions["to_seq"]),
         ],
