@@ -50,6 +50,13 @@ def test_long_texts_keep_their_rows(spark, spec):
     assert bpe.encode_documents(docs.limit(0), spec).count() == 0
 
 
+def test_long_documents_are_joined_from_segments(spark, data_dir, monkeypatch):
+    taken, in_segments = [], bpe._encode_long
+    monkeypatch.setattr(bpe, "_encode_long", lambda docs, *rest: taken.append(docs.count()) or in_segments(docs, *rest))
+    bpe.encoded_documents(spark, f"{data_dir}/sf0.001")
+    assert taken[0] > 0
+
+
 def test_digests_of_the_corpus(spark, data_dir):
     rows = bpe.encoded_documents(spark, f"{data_dir}/sf0.001").collect()
     tokenizer = bpe.Encoder(bpe.tokenizer_json()).tokenizer

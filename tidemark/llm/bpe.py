@@ -28,8 +28,8 @@ from tokenizers import Tokenizer
 
 from tidemark.sources.tables import read_table
 
-#: Texts with more characters are encoded in segments of this length.
-SEGMENT_CHARS = 1 << 20
+#: Texts with more characters are encoded in segments of this length: some thousand words, which only long documents have.
+SEGMENT_CHARS = 1 << 14
 #: Pieces a worker remembers; the cache then starts afresh.
 CACHED_PIECES = 600_000
 #: Tokens in a row that must be equal for two encodings to agree.
