@@ -1,9 +1,10 @@
 """WARC archives as a chunked record table.
 
-Payloads are cut into rows (record, chunk number, bytes), so a task never holds more
-of a record than a chunk, whatever the record's size: the writer streams chunks into
-a compressed archive file, and the reader gives chunks back with the length and the
-SHA-1 digest of the payload so far.  The digest at a record's last chunk is that of
+Payloads are cut into rows (record, chunk number, bytes) where the pages are read, the
+only place that holds a whole payload.  From there on records of any size are joined,
+sorted and written chunk by chunk: the writer streams chunks into a compressed archive
+file, and the reader gives chunks back with the length and the SHA-1 digest of the
+payload so far.  The digest at a record's last chunk is that of
 its whole payload.
 
 Of records with equal payloads of at least SHARED_BYTES bytes, the one with the
@@ -36,23 +37,24 @@ HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 CHUNKS = "record_id long, record_type string, refers_to long, chunk_no int, is_last boolean, payload_bytes long, payload_digest string, chunk binary"
 
 
-def with_revisits(pages: DataFrame, key: str = "page_id", url: str = "url", text: str = "html") -> DataFrame:
-    """A row per record: record_id, url, payload, its size and digest, and refers_to for revisits."""
+def chunked(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES, key: str = "page_id", url: str = "url", text: str = "html") -> DataFrame:
+    """The payloads as chunk rows, each with its record's number, record_id, url, size, digest and last chunk number."""
     payload = F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8")
-    records = pages.select(F.col(key).alias("record_id"), F.col(url).alias("url"), payload.alias("payload"))
+    records = pages.select(F.monotonically_increasing_id().alias("record_no"), F.col(key).alias("record_id"), F.col(url).alias("url"), payload.alias("payload"))
     records = records.withColumns({"size": F.octet_length("payload").cast("long"), "digest": F.sha1("payload")})
-    large = records.select("record_id", "size", "digest").where(F.col("size") >= SHARED_BYTES)
-    shared = large.groupBy("digest", "size").agg(F.max("record_id").alias("refers_to"), F.min("record_id").alias("least")).where("least < refers_to").drop("least")
-    revisits = large.join(shared, ["digest", "size"]).where("record_id < refers_to").select("record_id", "digest", "refers_to").distinct()
-    return records.join(revisits, ["record_id", "digest"], "left")
+    last = F.floor(F.greatest(F.col("size") - 1, F.lit(0)) / chunk_bytes).cast("int")
+    rows = records.withColumn("last", last).withColumn("chunk_no", F.explode(F.sequence(F.lit(0), "last")))
+    return rows.withColumn("chunk", F.substring("payload", F.col("chunk_no") * chunk_bytes + 1, F.lit(chunk_bytes))).drop("payload")
 
 
-def chunked(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The payloads of ``with_revisits`` as chunk rows, those of a record in a row; revisits have one empty chunk."""
-    held = F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b""))
-    last = F.floor(F.greatest(F.octet_length(held) - 1, F.lit(0)) / chunk_bytes).cast("int")
-    cuts = F.transform(F.sequence(F.lit(0), last), lambda i: F.substring(held, i * chunk_bytes + 1, F.lit(chunk_bytes)))
-    return records.select("record_id", "url", "size", "digest", "refers_to", last.alias("last"), F.posexplode(cuts).alias("chunk_no", "chunk"))
+def with_revisits(chunks: DataFrame) -> DataFrame:
+    """Chunk rows with refers_to, which revisits have; of those, one empty chunk is left."""
+    large = chunks.where((F.col("chunk_no") == 0) & (F.col("size") >= SHARED_BYTES)).select("record_id", "size", "digest")
+    shared = large.groupBy("digest", "size").agg(F.max("record_id").alias("refers_to"), F.min("record_id").alias("least")).where("least < refers_to").drop("least")
+    revisits = large.join(shared, ["digest", "size"]).where("record_id < refers_to").select("record_id", "digest", "refers_to").distinct()
+    held = F.col("refers_to").isNull()
+    rows = chunks.join(revisits, ["record_id", "digest"], "left").where(held | (F.col("chunk_no") == 0))
+    return rows.withColumns({"last": F.when(held, F.col("last")).otherwise(0), "chunk": F.when(held, F.col("chunk")).otherwise(F.lit(b""))})
 
 
 def _head(row) -> bytes:
@@ -74,7 +76,10 @@ def _head(row) -> bytes:
 
 
 def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
-    """Streams chunk rows into one archive per task; returns the files of committed tasks."""
+    """Streams chunk rows into one archive per task; returns the files of committed tasks.
+
+    A record's chunks come from one row, so joins by record leave them in one partition.
+    """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         file, raw, out, n = None, None, None, 0
@@ -95,7 +100,7 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
             raw.close()
             yield pd.DataFrame({"file": [file], "n_records": [n]})
 
-    chunks.mapInPandas(write, "file string, n_records long").write.parquet(f"{folder}/manifest")
+    chunks.sortWithinPartitions("record_no", "chunk_no").mapInPandas(write, "file string, n_records long").write.parquet(f"{folder}/manifest")
     return chunks.sparkSession.read.parquet(f"{folder}/manifest")
 
 
@@ -161,6 +166,6 @@ def _frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all pages to archives, reads them back and lists each record with its payload's size and digest."""
-    chunks = chunked(with_revisits(read_table(spark, folder, "pages").select("page_id", "url", "html")))
+    chunks = with_revisits(chunked(read_table(spark, folder, "pages").select("page_id", "url", "html")))
     back = read_archives(write_archives(chunks, fresh_dir(spark, "warc")))
     return back.where("is_last").select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
