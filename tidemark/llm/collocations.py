@@ -3,7 +3,7 @@
 The corpus is dealt into shards, which are scanned in turn, over and over.  The first
 cycle counts single words.  A longer phrase becomes active as soon as the phrases one
 word shorter at its start and end have both reached the threshold, so lengths overlap:
-pairs are counted from the second shard on, not after a whole pass.  Each phrase is
+pairs are counted from the second shard on, not after a whole cycle.  Each phrase is
 counted for one full cycle from its first shard, which gives its exact count, and the
 scans end once no phrase is left that might activate another.  Counts of phrases
 that fail the threshold after their cycle are dropped.
@@ -32,8 +32,8 @@ from tidemark.llm.files import written
 from tidemark.session import fresh_dir
 from tidemark.sources.tables import read_table
 
-#: Parts of the corpus that are scanned in turn.
-SHARDS = 4
+#: Parts of the corpus that are scanned in turn.  More of them start longer phrases sooner, but merge counts more often.
+SHARDS = 2
 #: Words of the longest phrase.
 LONGEST = 3
 #: Size of each bitmap: 4 MB, a few bits for each frequent phrase of a corpus of some terabytes.
