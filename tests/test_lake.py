@@ -105,19 +105,67 @@ def test_continuous_incremental_reads_rebuild_the_table(spark, tmp_path, changes
 
     query = start_incremental_stream(lake, consume, str(tmp_path / "chk"), trigger_seconds=None, pieces_per_trigger=1)
     query.awaitTermination()
-    # A micro-batch may hold only some files of a piece, so intermediate states
-    # can lag; applying every batch in order must give the final table.
     state = {}
-    seen = []
     for _, rows in sorted(received):
         for uuid, age, deleted, as_of in rows:
+            assert as_of == 3  # the lake's newest commit, whichever piece a batch holds
             if deleted:
                 state.pop(uuid, None)
             else:
                 state[uuid] = age
-        seen.append(rows[0][3])
-    assert state == EXPECTED[3]
-    assert seen == sorted(seen) and seen[-1] == 3 and len(received) > 1
+    assert state == EXPECTED[3] and len(received) > 1
+
+
+def test_late_row_does_not_take_a_consumer_back(spark, tmp_path, changes):
+    from tidemark.streaming.incremental import start_incremental_stream
+
+    lake = users_lake(spark, str(tmp_path / "lake"))
+    received = {}
+
+    def read():
+        consume = lambda net, _: received.update({r.uuid: None if r.deleted else r.age for r in net.collect()})
+        start_incremental_stream(lake, consume, str(tmp_path / "chk"), trigger_seconds=None).awaitTermination()
+
+    lake.write_changes(changes.where("not (`commit` = 1 and uuid = 'a')"), piece=1)
+    read()
+    assert received["a"] == 21
+    lake.write_changes(changes.where("`commit` = 1 and uuid = 'a'"), piece=2)
+    read()
+    assert received["a"] == 21
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_running_totals_equal_grouping_each_commit(spark, tmp_path, monkeypatch, seed):
+    """Pieces of any rows in any order, late ones and late deletes included, followed one by one or together."""
+    import random
+
+    from pyspark.sql import functions as F
+    from tidemark.streaming import group_totals
+
+    monkeypatch.setattr(group_totals, "COMMITS_AT_ONCE", 4)
+    rng = random.Random(seed)
+    rows = []
+    for seq in range(1, 91):
+        uuid, op = rng.choice("abcde"), rng.choice("ccuuud")
+        image = _image(uuid, rng.choice([None, 1, 2, 3]), rng.choice([None, 1, 2, 3])) | {"part": rng.choice([None, "p", "P"])}
+        images = (image, None) if op == "d" else (None, image)
+        minutes = seq // 9 * 60 + (180 if rng.random() < 0.2 else 0)  # some arrive hours late
+        rows.append((USERS_TOPIC, 0, seq, minutes, None, mysql_event(op, *images, "shop", "users", 1 + seq // 40, seq)))
+    changes = users_lake_changes(valid_events(log_frame(spark, rows))).persist()
+    lake = users_lake(spark, str(tmp_path / "lake"))
+    root = str(tmp_path / "totals")
+    splits = [F.pmod(F.xxhash64("offset", F.lit(seed)), F.lit(4)) == k for k in range(4)] if seed else [F.lit(True)]
+    for k, split in enumerate(splits):
+        lake.write_changes(changes.where(split), piece=k)
+        if k == 1:
+            lake.compact(5)
+        group_totals.start_group_totals(lake, "part", "age", root, str(tmp_path / "chk"), trigger_seconds=None).awaitTermination()
+    got = {tuple(r) for r in group_totals.read_group_totals(lake, root).select("at_commit", "group", "rows", "present", "total").collect()}
+    want = set()
+    for n in lake.commits():
+        merged = lake.read_merged(n).groupBy("part").agg(F.count("*"), F.count("age"), F.coalesce(F.sum("age"), F.lit(0)))
+        want |= {(n, *r) for r in merged.collect()}
+    assert got == want
 
 
 def test_catalog_entries_follow_new_pieces_and_compactions(spark, tmp_path, changes):

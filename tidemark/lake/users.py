@@ -29,9 +29,10 @@ def arrival_commit(arrival: Column, start: str = USERS_LAKE_START) -> Column:
     return (F.floor((F.unix_micros(arrival) - start_micros) / F.lit(3_600_000_000)) + 1).cast("int")
 
 
-def users_lake(spark: SparkSession, root: str) -> LakeTable:
-    """Handle on the users lake table at ``root``."""
-    return LakeTable(spark, root, USERS_KEYS, USERS_VALUE_COLUMNS, order_col="ts")
+def users_lake(spark: SparkSession, root: str, with_commit: bool = False) -> LakeTable:
+    """Handle on the users lake table at ``root``; ``with_commit`` keeps the commit that brought each row."""
+    columns = [*USERS_VALUE_COLUMNS, "commit"] if with_commit else USERS_VALUE_COLUMNS
+    return LakeTable(spark, root, USERS_KEYS, columns, order_col="ts")
 
 
 def users_lake_changes(good_events: DataFrame, start: str = USERS_LAKE_START) -> DataFrame:
@@ -51,6 +52,23 @@ def users_lake_changes(good_events: DataFrame, start: str = USERS_LAKE_START) ->
     )
 
 
+def users_snapshot_changes(snapshot: DataFrame, file_no: int, pos: int) -> DataFrame:
+    """Snapshot rows as ``users_lake_changes`` has them, all at one log position (without a commit).
+
+    They sort before every log event of that binlog file.
+    """
+    image = F.struct(*USERS_COLUMNS)
+    seq = F.struct(
+        F.lit(0).alias("log"), F.lit(file_no).alias("file_no"), F.lit(pos).cast("long").alias("pos"), F.lit(0).alias("row"),
+        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
+    )
+    return snapshot.select(
+        *USERS_KEYS, F.lit("r").alias("op"), seq.alias("seq"), *USERS_VALUE_COLUMNS,
+        F.lit(USERS_TOPIC).alias("topic"), F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
+        F.when(F.lit(False), image).alias("before"), image.alias("after"),
+    )
+
+
 def backfill_users_lake(
     spark: SparkSession,
     log: DataFrame,

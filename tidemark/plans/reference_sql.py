@@ -72,6 +72,38 @@ win AS (
   FROM lk WHERE op <> 'd' AND (last_del IS NULL OR ord > last_del))"""
 
 
+#: The users snapshot as commit 0, then log events after its position, merged by the lake rule.
+SNAPSHOT_STREAM_SQL = f"""
+WITH {_USERS},
+start AS (
+  SELECT CAST(regexp_extract(snapshot_file, '(\\d+)$', 1) AS INTEGER) AS f, snapshot_pos AS p
+  FROM capture_sources WHERE topic = 'mysqlsrv.shop.users'),
+versions AS (
+  SELECT uuid, name, age, ts, part, 'r' AS op, 0 AS ord, 0 AS "commit" FROM user_snapshot
+  UNION ALL
+  SELECT uuid, name, age, ts, part, op, ord, "commit" FROM uf, start
+  WHERE op <> 'r' AND (file_no, pos, "row") > (f, p, 0) AND "commit" > 0),
+lk AS (
+  SELECT *, max(CASE WHEN op = 'd' THEN ord END) OVER (PARTITION BY uuid) AS last_del FROM versions),
+win AS (
+  SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY ts IS NULL, ts DESC, ord DESC) AS rn
+  FROM lk WHERE op <> 'd' AND (last_del IS NULL OR ord > last_del))
+SELECT uuid, name, age, ts, part, "commit" FROM win WHERE rn = 1"""
+
+
+#: Users per part as of every commit, each found by merging all events up to it.
+PART_COUNTS_SQL = f"""
+WITH {_USERS},
+commits AS (SELECT DISTINCT "commit" AS n FROM uf),
+lk AS (
+  SELECT uf.*, n, max(CASE WHEN op = 'd' THEN ord END) OVER (PARTITION BY uuid, n) AS last_del
+  FROM uf JOIN commits ON "commit" <= n),
+win AS (
+  SELECT *, row_number() OVER (PARTITION BY uuid, n ORDER BY ts IS NULL, ts DESC, ord DESC) AS rn
+  FROM lk WHERE op <> 'd' AND (last_del IS NULL OR ord > last_del))
+SELECT n AS "commit", part, count(*) AS users, avg(age) AS avg_age FROM win WHERE rn = 1 GROUP BY n, part"""
+
+
 def _mirror(where: str) -> str:
     return _USERS + f""",
 mr AS (
@@ -502,6 +534,8 @@ BY_QUERY: dict[str, str] = {
     "materialize_users_mirror": MIRROR_SQL,
     "users_as_of_time": USERS_AS_OF_TIME_SQL,
     "users_to_lake": LAKE_ALL_SQL,
+    "snapshot_then_stream_lake": SNAPSHOT_STREAM_SQL,
+    "lake_follower_counts": PART_COUNTS_SQL,
     "rate_limited_upsert": LAKE_ALL_SQL,
     "read_merged_as_of": LAKE_AS_OF_120_SQL,
     "read_optimized": LAKE_AS_OF_119_SQL,
