@@ -21,6 +21,7 @@ from tidemark.sources.change_log import (
     valid_events,
 )
 from tidemark.session import fresh_dir
+from tidemark.streaming.publish import start_publishing
 from tidemark.streaming.runner import stream_to_files
 
 #: Columns of the scanned change feed; images stay raw JSON text.
@@ -229,6 +230,43 @@ def topic_sink(spark: SparkSession, folder: str, servers: str | None = None) ->
     return spark.read.parquet(path).select("src_partition", "src_offset", "topic", "key", "value")
 
 
+def change_messages(spark: SparkSession, folder: str, log: DataFrame) -> DataFrame:
+    """Valid events of all captured tables as messages for a topic per source table (``db.table`` or ``db.schema.table``).
+
+    ``log`` may be a stream; repeated deliveries stay repeated.
+    """
+    events = valid_events(log, topics=topics_of(spark, folder), dedupe=False)
+    image = F.when(F.col("op") == "d", F.col("before_json")).otherwise(F.col("after_json"))
+    return events.withColumn("_image", image).select(
+        F.col("topic").alias("src_topic"),
+        F.col("partition").alias("src_partition"),
+        F.col("offset").alias("src_offset"),
+        F.concat_ws(".", "db", "schema", "table").alias("topic"),
+        row_key_json(spark, folder).alias("key"),
+        encode_envelope(
+            F.col("before_json"), F.col("after_json"), F.col("source_json"), F.col("op"),
+            F.col("ts_ms"), F.col("transaction_json"),
+        ).alias("value"),
+    )
+
+
+def publish_changes_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every captured change continuously, numbered per topic and key, and read the topics back.
+
+    An event that was delivered twice shows once.
+    """
+    root = fresh_dir(spark, "published")
+    messages = change_messages(spark, folder, read_change_log_stream(spark, folder))
+    start_publishing(messages, f"{root}/checkpoint", path=f"{root}/topics", trigger_seconds=None).awaitTermination()
+    return read_published(spark, f"{root}/topics")
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The messages of all topics under ``path``, each source event once."""
+    rows = spark.read.parquet(path).dropDuplicates(["src_topic", "src_partition", "src_offset"])
+    return rows.select("src_topic", "src_partition", "src_offset", F.col("topic").cast("string"), "key", "value", "key_seq")
+
+
 def write_topic_messages(messages: DataFrame, servers: str | None = None, path: str | None = None) -> None:
     """Publish messages: to Kafka when ``servers`` is given (``topic, key, value``, with the
     source position as headers), else as a Kafka-shaped Parquet folder partitioned by topic.
