@@ -81,17 +81,19 @@ def test_archive_files_read_back_whole(spark, data_dir, folder, tmp_path):
         ranked.where(F.col("_c") == c).drop("_c").coalesce(1).write.mode("append").parquet(landed)
     stream = spark.readStream.schema(lines_df.schema).option("maxFilesPerTrigger", "1").parquet(landed)
     archive.start_line_archive(stream, root, f"{root}/_checkpoint").awaitTermination()
+    archive.write_open_parts(spark, root)
     placed = {r.line_no: (r.bucket, r.part_no, r.bytes) for r in archive.read_placements(spark, root).collect()}
     brute = _brute_parts([tuple(r) for r in lines_df.collect()])
     assert placed == brute
-    out = f"{root}/batch=*/files"
+    files = [f for out in archive.archive_folders(spark, root) for f in glob.glob(f"{out}/bucket=*/part_no=*/*.txt")]
+    assert len(files) == len({(b, p) for b, p, _ in brute.values()})  # a part is one file, also over two batches
     lines = {r.line_no: r.value for r in archive.read_lines(spark, path).collect()}
     assert set(placed) == set(lines)
     manifest = archive.archive_file_manifest(spark, path).collect()
     assert sum(r.lines for r in manifest) == len(lines)
     assert sum(r.bytes for r in manifest) == sum(len(v.encode("utf-8")) + 1 for v in lines.values())
     written = Counter()
-    for f in glob.glob(f"{out}/bucket=*/part_no=*/*.txt"):
+    for f in files:
         bucket = f.split("bucket=")[1].split("/")[0]
         part = int(f.split("part_no=")[1].split("/")[0])
         with open(f, "rb") as fh:
@@ -170,3 +172,71 @@ def test_lag_quantiles_within_rank_error(spark, data_dir, folder):
             target = math.ceil(q * len(values))
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(values))
+
+
+def test_plain_text_is_read_back_line_by_line(spark, tmp_path):
+    """Made-up files: only a line feed ends a line, and a file that lands later is added."""
+    from tidemark.plans.archive import count_archived_lines
+
+    first, second = tmp_path / "archive" / "2026-03-02--08", tmp_path / "archive" / "2026-03-02--09"
+    first.mkdir(parents=True)
+    (first / "a.txt").write_bytes("one\r\n one \n\nOne\none\r\nzwölf\u2028x\n".encode())
+    (first / "b.txt").write_bytes(b"one\r\n\n")
+    counts = lambda: {tuple(r) for r in count_archived_lines(spark, str(tmp_path / "archive"), str(tmp_path / "counts")).collect()}
+    want = {("one\r", 3), (" one ", 1), ("", 2), ("One", 1), ("zwölf\u2028x", 1)}
+    assert counts() == {("2026-03-02--08", *r) for r in want}
+    second.mkdir()
+    (second / "c.txt").write_bytes(b"one\r\n")
+    assert counts() == {("2026-03-02--08", *r) for r in want} | {("2026-03-02--09", "one\r", 1)}
+
+
+def test_part_survives_a_crash_between_batches(spark, tmp_path, monkeypatch):
+    """Made-up lines: the second batch fails before it is published, is run again, and goes on with the open part."""
+    import datetime as dt
+
+    from pyspark.errors import StreamingQueryException
+
+    start = dt.datetime(2026, 3, 2, 8, 50)
+    rows = [(i, start + dt.timedelta(minutes=2 * i), f"line {i}") for i in range(9)]
+    root, landed = str(tmp_path / "archive"), str(tmp_path / "landed")
+
+    def run():
+        stream = spark.readStream.schema("line_no long, arrival timestamp_ntz, value string").parquet(landed)
+        archive.start_line_archive(stream, root, f"{root}/_checkpoint").awaitTermination()
+
+    def texts():
+        archive.write_open_parts(spark, root)
+        files = [f for out in archive.archive_folders(spark, root) for f in glob.glob(f"{out}/bucket=*/part_no=*/*.txt")]
+        return sorted(open(f).read().split()[1::2] for f in files)
+
+    def land(some):
+        spark.createDataFrame(some, "line_no long, arrival timestamp_ntz, value string").coalesce(1).write.mode("append").parquet(landed)
+
+    land(rows[:3])
+    run()
+    assert texts() == [["0", "1", "2"]]
+    land(rows[3:7])
+    publish = archive.storage.publish
+    monkeypatch.setattr(archive.storage, "publish", lambda *_: 1 / 0)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.setattr(archive.storage, "publish", publish)
+    run()
+    land(rows[7:])
+    run()
+    assert texts() == [["0", "1", "2", "3", "4"], ["5", "6", "7", "8"]]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_additions_per_hour_match_brute_force(spark, data_dir, folder):
+    import datetime as dt
+
+    path = _folder(data_dir, folder)
+    lines = [tuple(r) for r in archive.read_lines(spark, path).collect()]
+    arrivals, want = {r[0]: r[1] for r in lines}, {}
+    for line_no, (bucket, part, size) in _brute_parts(lines).items():
+        batch = (arrivals[line_no] - dt.datetime(2026, 3, 2, 0, 30)) // dt.timedelta(hours=1) + 1
+        n, total = want.get((batch, bucket, part), (0, 0))
+        want[batch, bucket, part] = (n + 1, total + size)
+    got = {(r.batch, r.bucket, r.part_no): (r.lines, r.bytes) for r in archive.archive_stream_files(spark, path).collect()}
+    assert got == want

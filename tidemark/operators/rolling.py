@@ -199,6 +199,17 @@ def open_parts(parts: DataFrame, carry: DataFrame | None = None, time_col: str =
     return carry.join(fresh.select("bucket"), on="bucket", how="left_anti").unionByName(fresh)
 
 
+def growing_parts(state: DataFrame, max_bytes: int | None = DEFAULT_MAX_BYTES) -> DataFrame:
+    """The part (bucket, part_no) of ``state`` that a later line may still join, if any.
+
+    Later lines arrive no earlier than the newest so far, so only the open part of its
+    bucket can grow, unless it is already too large.
+    """
+    newest = state.agg(F.max(F.struct("last_arrival", "bucket", "part_no", "held")).alias("_p")).select("_p.*")
+    small = F.lit(True) if max_bytes is None else F.col("held") <= max_bytes
+    return newest.where(small & F.col("bucket").isNotNull()).select("bucket", "part_no")
+
+
 def file_manifest(parts: DataFrame, time_col: str = "arrival") -> DataFrame:
     """One row per written file (bucket, part_no): lines, bytes and arrival range."""
     return parts.groupBy("bucket", "part_no").agg(
