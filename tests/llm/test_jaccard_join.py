@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tidemark.llm import jaccard_join as join
@@ -58,3 +59,14 @@ def test_documents(spark, data_dir):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect()]
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in join.grouped_documents(spark, f"{data_dir}/sf0.001").collect()}
     assert got == plainly(rows, 3, 90)
+
+
+def test_marks_never_hide_common_shingles():
+    rng = random.Random(7)
+    for _ in range(300):
+        common = [rng.getrandbits(64) for _ in range(rng.choice([0, 1, 5, 300]))]
+        sets = [np.unique(np.array(common + [rng.getrandbits(64) for _ in range(rng.choice([1, 40, 2000]))], np.uint64)) for _ in range(2)]
+        bound = join.most_common(*map(join.marks, sets), tuple(map(len, sets)))
+        assert len(np.intersect1d(*sets)) <= bound <= min(map(len, sets))
+        if not common and max(map(len, sets)) < 2 * min(map(len, sets)):
+            assert bound <= 1 + 0.4 * min(map(len, sets))

@@ -45,12 +45,25 @@ def local_path(uri: str) -> str | None:
     return path if isinstance(store, fs.LocalFileSystem) else None
 
 
+#: Spark's setting to remove an execution's shuffle files once it ends.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written to the shared folder once and read from there.
 
     It cuts the lineage for loops, survives lost executors, and unlike a checkpoint it
-    gives the next plan the true size of the table.
+    gives the next plan the true size of the table.  The shuffle files behind ``rows`` go
+    once the table is complete, so a loop needs no more disk than its largest step.
     """
-    folder = fresh_dir(rows.sparkSession, name)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder, before = fresh_dir(spark, name), spark.conf.get(_CLEAN_UP, None)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEAN_UP)
+        else:
+            spark.conf.set(_CLEAN_UP, before)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -9,7 +9,7 @@ and each near pair shares one.  Sizes are distances from the empty set; nodes ne
 upper end of a size class also join the next one, as its windows demand.
 
 Joins.  In each region the node in most regions becomes its pivot, and all others
-measure their distance to it.  Those within the threshold are linked.  Up to twice the
+measure their distance to it, unless bitmaps show that they are far.  Those within the threshold are linked.  Up to twice the
 threshold they form the pivot's cell: by the triangle inequality, nothing further is
 near a node linked to the pivot.  Nodes beyond the threshold stay in the region, which
 is cut again round a new pivot; those in between belong to both.  Cells and regions
@@ -66,6 +66,22 @@ def _node(held: np.ndarray) -> int:
     return int(np.int64(np.uint64(xxh3_64_intdigest(held.tobytes()))))
 
 
+def marks(held: np.ndarray) -> bytes:
+    """A bitmap that shingles mark by their last bits: an eighth of their size, or less."""
+    marked = np.zeros(max(64, 1 << (4 * len(held) - 1).bit_length()), bool)
+    marked[(held & np.uint64(len(marked) - 1)).astype(np.int64)] = True
+    return np.packbits(marked, bitorder="little").tobytes()
+
+
+def most_common(a: bytes, b: bytes, sizes: tuple[int, int]) -> int:
+    """An upper bound of the shingles that two sets share: those whose mark the other lacks can't be among them."""
+    both = [np.frombuffer(x, np.uint8) for x in (a, b)]
+    least = min(map(len, both))
+    both = [np.bitwise_or.reduce(x.reshape(-1, least)) for x in both]
+    alone = [int(np.bitwise_count(x & ~y).sum()) for x, y in (both, both[::-1])]
+    return min(n - k for n, k in zip(sizes, alone))
+
+
 def _class_starts(percent: int) -> list[int]:
     """Where size classes begin, up to sizes that no document reaches."""
     starts = [1]
@@ -102,7 +118,10 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _held(texts: DataFrame, words: int) -> DataFrame:
-    """The shingles of each node, from rows (node, text); texts of other nodes under a repeated key are left out."""
+    """The shingles, marks and number of shingles of each node, from rows (node, text); texts of other nodes under a repeated key are left out."""
+
+    def table(nodes: list[int], held: list[np.ndarray]) -> pd.DataFrame:
+        return pd.DataFrame({"node": nodes, "n": list(map(len, held)), "marks": list(map(marks, held)), "held": [h.view(np.int64) for h in held]})
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -111,15 +130,15 @@ def _held(texts: DataFrame, words: int) -> DataFrame:
                 found = shingles(text, words)
                 if _node(found) == node:
                     nodes.append(node)
-                    held.append(found.view(np.int64))
+                    held.append(found)
                     size += len(found)
                 if size >= SHINGLES_AT_ONCE:
-                    yield pd.DataFrame({"node": nodes, "held": held})
+                    yield table(nodes, held)
                     nodes, held, size = [], [], 0
             if nodes:
-                yield pd.DataFrame({"node": nodes, "held": held})
+                yield table(nodes, held)
 
-    return texts.mapInPandas(whole, "node long, held array<long>")
+    return texts.mapInPandas(whole, "node long, n long, marks binary, held array<long>")
 
 
 def _regions(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -160,12 +179,27 @@ def _regions(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return sent.groupBy("part").applyInPandas(meet, "region long, node long").distinct()
 
 
-def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) with the sizes of their intersection and union."""
-    left, right = (sets.select(F.col("node").alias(c), F.col("held").alias(f"{c}_held")) for c in "ab")
-    both = pairs.join(left, "a").join(right, "b")
+def _measured(pairs: DataFrame, sets: DataFrame, farthest: float) -> DataFrame:
+    """Pairs (a, b) with the sizes of their intersection and union; none is counted as common beyond a distance of ``farthest``.
+
+    The marks of most pairs show that they are further apart, so few sets of shingles are moved.
+    """
+
+    def joined(pairs: DataFrame, *columns: str) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(sets.select(F.col("node").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]), side)
+        return pairs
+
+    @F.pandas_udf("boolean")
+    def far(a: pd.Series, b: pd.Series, a_n: pd.Series, b_n: pd.Series) -> pd.Series:
+        common = np.array([most_common(*x, n) for *x, n in zip(a, b, zip(a_n, b_n))], float)
+        return pd.Series(1 - common / (a_n + b_n - common) > farthest)
+
+    rough = written(joined(pairs, "marks", "n").select("a", "b", far("a_marks", "b_marks", "a_n", "b_n").alias("far")).distinct(), "rough")
+    both = joined(rough.where("not far").select("a", "b"), "held")
     both = both.select("a", "b", F.size(F.array_intersect("a_held", "b_held")).alias("common"), (F.size("a_held") + F.size("b_held")).alias("sum"))
-    return both.select("a", "b", "common", (F.col("sum") - F.col("common")).alias("union")).distinct()
+    apart = rough.where("far").select("a", "b", F.lit(0).alias("common"), F.lit(1).alias("union"))
+    return both.select("a", "b", "common", (F.col("sum") - F.col("common")).alias("union")).distinct().unionByName(apart)
 
 
 def _linked(group: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -205,7 +239,7 @@ def _compared(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda k: F.struct(F.least(k, own).alias("low"), F.greatest(k, own).alias("high")))
-    dealt = cells.select("region", "node", F.explode(pairs).alias("pair")).join(sets, "node")
+    dealt = cells.select("region", "node", F.explode(pairs).alias("pair")).join(sets.select("node", "held"), "node")
     return dealt.groupBy("region", "pair").applyInPandas(lambda g: _linked(g, percent), "a long, b long")
 
 
@@ -218,7 +252,7 @@ def _groups(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         rank = regions.groupBy("node").agg(F.count("*").alias("rank"))
         pivots = regions.join(rank, "node").groupBy("region").agg(F.max(F.struct("rank", "node")).alias("top")).select("region", F.col("top.node").alias("pivot"))
         placed = regions.join(pivots, "region").where("node != pivot")
-        measured = written(_measured(placed.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets), "measured")
+        measured = written(_measured(placed.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets, 2 * near), "measured")
         new = measured.where(100 * F.col("common") >= percent * F.col("union")).select("a", "b")
         links = new if links is None else links.unionByName(new)
         groups = components(links)
