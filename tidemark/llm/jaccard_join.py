@@ -234,13 +234,31 @@ def _still_open(cells: DataFrame, groups: DataFrame) -> DataFrame:
     return cells.join(mixed.where("least != most").select("region", "size"), "region")
 
 
+def _possible(group: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """The nodes of up to two blocks that may have a partner there, judged by their marks."""
+    sizes, held = group["n"].to_numpy(), [np.frombuffer(m, np.uint8) for m in group["marks"]]
+    least = min(map(len, held))
+    bits = np.stack([np.bitwise_or.reduce(m.reshape(-1, least)) for m in held])
+    both = np.zeros((len(bits), len(bits)), np.float32)
+    for first in range(0, least, 512):  # so many bytes at once
+        part = np.unpackbits(bits[:, first : first + 512], axis=1).astype(np.float32)
+        both += part @ part.T
+    unmarked = sizes - np.bitwise_count(bits).sum(1, dtype=np.int64)
+    common = both + np.minimum(unmarked[:, None], unmarked)
+    near = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    np.fill_diagonal(near, False)
+    return group.loc[near.any(1), ["region", "low", "high", "node"]]
+
+
 def _compared(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links within cells (region, node, size), compared in pairs of blocks of bounded size."""
+    """Links within cells (region, node, size), compared in pairs of blocks of bounded size: marks first, then shingles."""
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda k: F.struct(F.least(k, own).alias("low"), F.greatest(k, own).alias("high")))
-    dealt = cells.select("region", "node", F.explode(pairs).alias("pair")).join(sets.select("node", "held"), "node")
-    return dealt.groupBy("region", "pair").applyInPandas(lambda g: _linked(g, percent), "a long, b long")
+    dealt = cells.select("region", "node", F.inline(pairs)).join(sets.select("node", "n", "marks"), "node")
+    possible = dealt.groupBy("region", "low", "high").applyInPandas(lambda g: _possible(g, percent), "region long, low int, high int, node long")
+    met = written(possible, "possible").join(sets.select("node", "held"), "node")
+    return met.groupBy("region", "low", "high").applyInPandas(lambda g: _linked(g, percent), "a long, b long")
 
 
 def _groups(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
