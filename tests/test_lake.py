@@ -182,6 +182,50 @@ def test_catalog_entries_follow_new_pieces_and_compactions(spark, tmp_path, chan
             assert _ages(spark.table("lake_test.users_ro")) == EXPECTED[1]
 
 
+def test_a_second_lake_takes_over_the_catalog_entries(spark, tmp_path, changes):
+    from tidemark.lake.catalog import sync_catalog
+
+    for k, commits in enumerate([(1, 2, 3), (1,), (1, 2)]):
+        lake = users_lake(spark, str(tmp_path / f"lake{k}"))
+        for n in commits:
+            lake.write_changes(changes.where(f"`commit` = {n}"), piece=n)
+            if k != 1:
+                lake.compact(n)
+            sync_catalog(spark, lake, "lake_shared", "users", new_pieces=[lake.last_piece])
+        assert _ages(spark.table("lake_shared.users_rt")) == EXPECTED[commits[-1]]
+        assert spark.sql("SHOW PARTITIONS lake_shared.users_changes").count() == len(commits)
+        assert spark.catalog.tableExists("lake_shared.users_ro") == (k != 1)
+
+
+def test_an_entry_read_before_a_batch_shows_the_next_compaction(spark, tmp_path):
+    from changelog_rows import log_frame
+    from tidemark.streaming.lake_upsert import start_upsert_stream
+
+    lake, landed = users_lake(spark, str(tmp_path / "lake")), str(tmp_path / "landed")
+    for n, rows in enumerate([_rows()[:9], _rows()[9:]]):
+        log_frame(spark, rows).coalesce(1).write.mode("append").parquet(landed)
+        messages = spark.readStream.schema(spark.read.parquet(landed).schema).parquet(landed)
+        query = start_upsert_stream(
+            messages, lake, str(tmp_path / "checkpoint"), users_lake_changes, catalog=("lake_read", "users"), trigger_seconds=None, compact_newest=True,
+        )
+        query.awaitTermination()
+        for form in ("ro", "rt"):
+            assert _ages(spark.table(f"lake_read.users_{form}")) == EXPECTED[n + 2]
+
+
+def test_compaction_rewrites_only_touched_slices(spark, tmp_path, changes):
+    lake = users_lake(spark, str(tmp_path / "lake"))
+    lake.write_changes(changes.where("`commit` <= 2"), piece=1)
+    lake.compact(2)
+    lake.write_changes(changes.where("`commit` = 3 AND uuid = 'a'"), piece=2)
+    lake.compact(3)
+    (slice_of_a,) = lake.touched_slices(changes.where("uuid = 'a'"))
+    held = lake.layout(3)
+    assert {int(k) for k, n in held["rows"].items() if n == 3} == {slice_of_a}
+    assert {k for k, n in held["rows"].items()} == set(lake.layout(2)["rows"]) and not any(n == 3 and int(k) != slice_of_a for k, n in held["deletes"].items())
+    assert _ages(lake.read_optimized()) == _ages(lake.read_merged()) == EXPECTED[2]
+
+
 def test_redelivered_messages_are_written_once(spark, tmp_path):
     from changelog_rows import log_frame
     from tidemark.streaming.lake_upsert import upsert_batch

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as the catalog shows it."""
+    fs, p = _fs_and_path(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def publish(spark: SparkSession, staging: str, final: str) -> bool:
     """Rename ``staging`` to ``final`` unless ``final`` exists; True when published."""
     fs, src = _fs_and_path(spark, staging)

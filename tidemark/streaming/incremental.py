@@ -23,7 +23,7 @@ def net_changes(lake: LakeTable, new_rows: DataFrame) -> DataFrame:
     """Net changes of the keys touched by ``new_rows``, as of the lake's newest commit."""
     newest = lake.commits()[-1]
     keys = new_rows.select(*lake.keys).distinct()
-    state = lake.state(newest).join(keys, on=list(lake.keys), how="left_semi")
+    state = lake.state(newest, lake.touched_slices(keys)).join(keys, on=list(lake.keys), how="left_semi")
     return state.select(
         *lake.keys,
         *[F.when(~F.col("deleted"), F.col(c)).alias(c) for c in lake.columns],
