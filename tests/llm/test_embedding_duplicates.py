@@ -55,6 +55,19 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch):
     assert dup.linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_more_vectors_meet_a_smaller_share_and_near_ones_still_meet():
+    rng = np.random.default_rng(3)
+    a, b = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in rng.standard_normal((2, 1000, 64)))
+    b -= (a * b).sum(1, keepdims=True) * a
+    near = dup.COSINE * a + math.sqrt(1 - dup.COSINE**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    shares = []
+    for vectors in (10_000, 1_000_000, 30_000_000):
+        first, second = (dup._codes(x, *dup.hash_tables(vectors)) for x in (a, near))
+        assert (first == second).any(1).mean() >= 0.99
+        shares.append(np.mean([(first == np.roll(first, k, 0)).mean(0).sum() for k in range(1, 40)]))  # over all tables
+    assert shares[1] < shares[0] / 4 and shares[2] < shares[1] / 4
+
+
 def test_embeddings(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect()]

@@ -5,8 +5,10 @@ Each table projects them on random Gaussian directions and cuts each projection
 steps; vectors with equal steps share a bucket.  Equal vectors are one node with a
 count.  Within a bucket all nodes are compared, in blocks of bounded size (a block may
 hold many small buckets), and each pair counts only in the first table where it meets, so no pair is listed or counted
-twice.  At the threshold itself a pair meets in some table with a probability of
-0.999; closer pairs meet more surely.
+twice.  The more vectors there are, the more projections a table has, so that a bucket
+holds about as many unrelated vectors at any size; the number of tables follows from
+the recall.  At the threshold itself a pair meets in some table with a probability of
+0.999 or more; closer pairs meet more surely.
 
 Vectors that are null, empty or zero, or that hold null, infinite or NaN components,
 link with nothing; nor do vectors of different lengths.  Repeated ids are rows of their
@@ -15,6 +17,7 @@ own.  Rows without an id take part and have a null id.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +30,10 @@ from tidemark.sources.tables import read_table
 
 #: Least cosine of linked vectors.
 COSINE = 0.9
-#: Hash tables, projections in each, and the length of a step.
-TABLES, PROJECTIONS, STEP = 32, 8, 2.0
+#: The length of a step, and the share of pairs at the threshold that may meet in no table.
+STEP, MISSED = 2.0, 0.0006
+#: Unrelated vectors that a vector may find in a bucket, and the least projections of a table.
+CROWD, LEAST_PROJECTIONS = 128, 8
 #: Nodes of a block; a task compares two blocks.
 BLOCK = 1024
 
@@ -38,13 +43,25 @@ def _unit(vectors: list) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _codes(unit: np.ndarray) -> np.ndarray:
+def _same_step(distance: float) -> float:
+    """The probability that a random projection puts two vectors so far apart into one step."""
+    r = STEP / distance
+    return math.erf(r / math.sqrt(2)) - math.sqrt(2 / math.pi) / r * (1 - math.exp(-r * r / 2))
+
+
+def hash_tables(vectors: int) -> tuple[int, int]:
+    """The number of tables, and of projections in each, for so many vectors."""
+    projections = max(LEAST_PROJECTIONS, round(math.log(max(vectors, 1) / CROWD) / -math.log(_same_step(math.sqrt(2)))))
+    return math.ceil(math.log(MISSED) / math.log1p(-_same_step(math.sqrt(2 - 2 * COSINE)) ** projections)), projections
+
+
+def _codes(unit: np.ndarray, tables: int, projections: int) -> np.ndarray:
     """The bucket of each vector in each table, as a hash of its steps."""
     rng = np.random.default_rng(unit.shape[1])
-    directions = rng.standard_normal((unit.shape[1], TABLES * PROJECTIONS))
-    shifts = rng.uniform(0, STEP, TABLES * PROJECTIONS)
-    steps = np.floor((unit @ directions + shifts) / STEP).astype(np.int64).reshape(len(unit), TABLES, PROJECTIONS)
-    weights = rng.integers(1, 2**62, PROJECTIONS) * 2 + 1
+    directions = rng.standard_normal((unit.shape[1], tables * projections))
+    shifts = rng.uniform(0, STEP, tables * projections)
+    steps = np.floor((unit @ directions + shifts) / STEP).astype(np.int64).reshape(len(unit), tables, projections)
+    weights = rng.integers(1, 2**62, projections) * 2 + 1
     return (steps * weights).sum(2)
 
 
@@ -87,13 +104,15 @@ def linked_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embed
     found = rows.where("same is not null").groupBy("same").agg(F.min("row").alias("node"), F.count("*").alias("copies"), F.min("key").alias("least_key"))
     nodes = rows.join(found, (rows["row"] == found["node"])).select("node", "copies", "vector", F.size("vector").alias("size"))
 
+    tables, projections = hash_tables(rows.where("same is not null").count())
+
     @F.pandas_udf("array<long>")
     def buckets(column: pd.Series) -> pd.Series:
         sizes = column.map(len)
         out = pd.Series([None] * len(column), index=column.index, dtype=object)
         for size in sizes.unique():
             part = column[sizes == size]
-            out[part.index] = pd.Series(list(_codes(_unit(part.tolist()))), index=part.index, dtype=object)
+            out[part.index] = pd.Series(list(_codes(_unit(part.tolist()), tables, projections)), index=part.index, dtype=object)
         return out
 
     coded = written(nodes.withColumn("codes", buckets("vector")), "buckets")
