@@ -3,7 +3,7 @@
 import json
 
 from changelog_rows import mysql_event, sqlserver_event, write_log
-from tidemark.plans.schema_evolution import apply_schema_changes
+from tidemark.plans.schema_evolution import apply_schema_changes, schema_versions
 
 TOPIC = "mysqlsrv.eu1_test.items_01"
 
@@ -82,3 +82,25 @@ def test_sql_server_tables_follow_their_own_ddl(spark, tmp_path):
         9: (3, "id INT, a BIGINT, t_modified STRING", {k: v for k, v in as_text.items() if k != "note"}),
         10: first,
     }
+
+
+def test_events_are_read_and_moved_once(spark, data_dir, capsys):
+    apply_schema_changes(spark, f"{data_dir}/sf0.001").explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 1  # the schema versions are a small table by then
+
+
+def test_each_version_lists_the_columns_in_force(spark):
+    steps = [("ADD", "b", "INT"), ("MODIFY", "a", "BIGINT"), ("DROP", "t_modified", ""), ("MODIFY", "b", "DECIMAL(10, 2)"), ("DROP", "b", ""), ("ADD", "b", "TEXT")]
+    rows = [(TOPIC, pos, *step) for pos, step in enumerate(steps)]
+    actions = spark.createDataFrame(rows, "topic string, seq long, action string, column string, type string")
+    got = {r.version: r for r in schema_versions(actions).collect()}
+    assert [got[k].schema_text for k in range(1, 7)] == [
+        "id INT, a INT, t_modified STRING, b INT",
+        "id INT, a BIGINT, t_modified STRING, b INT",
+        "id INT, a BIGINT, b INT",
+        "id INT, a BIGINT, b DECIMAL(10, 2)",
+        "id INT, a BIGINT",
+        "id INT, a BIGINT, b TEXT",
+    ]
+    assert [(got[k].from_seq, got[k].to_seq) for k in range(1, 7)] == [(k, k + 1 if k < 5 else None) for k in range(6)]
+    assert got[5].columns == ["id", "a"]

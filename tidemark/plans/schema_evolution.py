@@ -1,7 +1,7 @@
 """Evolving captured tables' schemas through their DDL events.
 
 DDL events of a table are few (metadata), so the schema versions they
-define are built as a small table and broadcast behind a size check.  Each
+define are built once as a small table and broadcast behind a size check.  Each
 change event of a table in the catalog is matched to the version in force at
 its log position (the newest DDL of its table at a lower position) and its
 image is read with that version's columns.
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.envelope import file_number
 from tidemark.operators.changes import USERS_TOPIC, chosen_image, is_log_event
-from tidemark.sources.catalog import broadcast_if_small, read_capture_sources
+from tidemark.session import shared_dir
+from tidemark.sources.catalog import broadcast_if_small, read_capture_sources, topics_of
 from tidemark.sources.change_log import classified_messages, distinct_messages, read_change_log, valid_events
 
 #: Columns (name, type) of the captured tables before any DDL.
@@ -75,48 +76,76 @@ def apply_schema_changes(spark: SparkSession, folder: str) -> DataFrame:
     DDLs applied), ``schema`` (the columns in force as ``name TYPE`` text) and
     ``image``, the event's image restricted to those columns.
     """
-    log = distinct_messages(read_change_log(spark, folder))
+    log = read_change_log(spark, folder)
     captured = broadcast_if_small(
         read_capture_sources(spark, folder).select("topic", "connector", "db", "schema_name", "table_name").distinct()
     )
-    actions = broadcast_if_small(ddl_actions(classified_messages(log), captured))
-    w = Window.partitionBy("topic").orderBy("seq")
-    steps = actions.withColumn("version", F.row_number().over(w))
-    history = steps.alias("v").join(steps.alias("a"), on="topic").where(F.col("a.version") <= F.col("v.version"))
-    per_column = history.groupBy("topic", F.col("v.version").alias("version"), F.col("v.seq").alias("from_seq"), F.col("a.column").alias("column")).agg(
-        F.max(F.struct(F.col("a.version").alias("k"), F.col("a.action").alias("action"), F.col("a.type").alias("type"))).alias("last")
-    )
-    changed = per_column.groupBy("topic", "version", "from_seq").agg(
-        F.array_sort(F.collect_list(F.struct("last.k", "column", "last.action", "last.type"))).alias("changes")
-    )
-    changed = changed.withColumn("changes", F.transform("changes", lambda c: F.struct(c["column"].alias("column"), c["action"].alias("action"), c["type"].alias("type"))))
-    versions = changed.withColumn("to_seq", F.lead("from_seq").over(Window.partitionBy("topic").orderBy("version")))
+    shared_dir(spark)  # checkpoints lie there
+    versions = broadcast_if_small(schema_versions(ddl_actions(_ddl_messages(log), captured).checkpoint()))
 
-    events = valid_events(log).join(captured, "topic", "left_semi")
+    events = valid_events(log, topics=topics_of(spark, folder))
     events = events.withColumn("seq", F.struct(is_log_event(F.col("op")).alias("log"), *_POSITION))
-    base = F.when(F.col("topic") == USERS_TOPIC, _schema_literal(USERS_INITIAL_SCHEMA)).otherwise(
-        _schema_literal(ITEMS_INITIAL_SCHEMA)
-    )
     matched = events.join(
-        broadcast_if_small(versions),
+        versions,
         on=[
             events["topic"] == versions["topic"],
             events["seq"] > versions["from_seq"],
             versions["to_seq"].isNull() | (events["seq"] < versions["to_seq"]),
         ],
         how="left",
-    ).select(events["*"], versions["version"], versions["changes"])
-    cols = _apply(base, F.coalesce(F.col("changes"), F.array().cast("array<struct<column:string,action:string,type:string>>")))
+    ).select(events["*"], *[versions[c] for c in ("version", "columns", "schema_text")])
     image = chosen_image(F.col("op"), F.col("before_json"), F.col("after_json"))
-    names = F.transform(cols, lambda c: c["column"])
+    start = _initial_columns()
+    names = F.coalesce("columns", _names(start))
     return matched.select(
         "topic", "partition", "offset", "db", "table", "op",
         F.coalesce(F.col("version"), F.lit(0)).alias("schema_version"),
-        F.array_join(F.transform(cols, lambda c: F.concat_ws(" ", c["column"], c["type"])), ", ").alias("schema"),
+        F.coalesce("schema_text", _text(start)).alias("schema"),
         F.map_filter(F.from_json(image, "map<string,string>"), lambda k, v: F.array_contains(names, k)).alias("image"),
     )
 
 
+def _ddl_messages(log: DataFrame) -> DataFrame:
+    """Messages that may be DDL events, each once and parsed.
+
+    Their text names a ``ddl`` field, if not by escapes, so few messages are moved and parsed.
+    """
+    return classified_messages(distinct_messages(log.where(F.col("value").contains("ddl") | F.col("value").contains("\\u"))))
+
+
+def schema_versions(actions: DataFrame) -> DataFrame:
+    """Each table's schemas after its column ``actions``: topic, version (from 1), the positions ``from_seq`` and
+    ``to_seq`` (null: still in force) between which it holds, ``columns`` (names) and ``schema_text``."""
+    w = Window.partitionBy("topic").orderBy("seq")
+    steps = actions.withColumn("version", F.row_number().over(w))
+    history = steps.alias("v").join(steps.alias("a"), on="topic").where(F.col("a.version") <= F.col("v.version"))
+    per_column = history.groupBy("topic", F.col("v.version").alias("version"), F.col("v.seq").alias("from_seq"), F.col("a.column").alias("column")).agg(
+        F.max(F.struct(F.col("a.version").alias("k"), F.col("a.action").alias("action"), F.col("a.type").alias("type"))).alias("last")
+    )
+    changed = per_column.groupBy("topic", "version", "from_seq").agg(
+        F.array_sort(F.collect_list(F.struct("last.k", "column", "last.action", "last.type"))).alias("changes")
+    )
+    changed = changed.withColumn("changes", F.transform("changes", lambda c: F.struct(c["column"].alias("column"), c["action"].alias("action"), c["type"].alias("type"))))
+    in_force = changed.withColumn("in_force", _apply(_initial_columns(), F.col("changes")))
+    return in_force.select(
+        "topic", "version", "from_seq", F.lead("from_seq").over(Window.partitionBy("topic").orderBy("version")).alias("to_seq"),
+        _names(F.col("in_force")).alias("columns"), _text(F.col("in_force")).alias("schema_text"),
+    )
+
+
+def _initial_columns() -> F.Column:
+    """The columns of a row's table before any DDL."""
+    return F.when(F.col("topic") == USERS_TOPIC, _schema_literal(USERS_INITIAL_SCHEMA)).otherwise(_schema_literal(ITEMS_INITIAL_SCHEMA))
+
+
+def _names(cols: F.Column) -> F.Column:
+    return F.transform(cols, lambda c: c["column"])
+
+
+def _text(cols: F.Column) -> F.Column:
+    return F.array_join(F.transform(cols, lambda c: F.concat_ws(" ", c["column"], c["type"])), ", ")
+
+
 def _schema_literal(cols: Sequence[tuple[str, str]]) -> F.Column:
     return F.array(*[F.struct(F.lit(n).alias("column"), F.lit(t).alias("type")) for n, t in cols])
 
