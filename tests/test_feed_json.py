@@ -6,8 +6,9 @@ from collections import Counter
 
 import pytest
 
+from changelog_rows import mysql_event, write_log
 from oracle import tables_connection
-from tidemark.plans.feed import change_feed_scan, changes_to_json
+from tidemark.plans.feed import change_feed_scan, changes_to_json, topic_messages
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -61,3 +62,19 @@ def test_changes_to_json_equals_input_envelopes(spark, data_dir, folder):
         assert set(parsed) == {"before", "after", "source", "op", "ts_ms", "transaction"}
         got[(r.topic, r.partition, r.offset)] = parsed
     assert got == want
+
+
+def test_messages_of_a_hot_key_fill_several_partitions_in_log_order(spark, tmp_path):
+    folder = str(tmp_path)
+    topic = "mysqlsrv.shop.users"
+    rows = [(topic, 0, n, n, None, mysql_event("u", None, {"uuid": "hot" if n % 10 else str(n)}, "shop", "users", 1, n)) for n in range(2000)]
+    write_log(spark, folder, rows)
+    spark.createDataFrame([(topic, "mysql", ["uuid"])], "topic string, connector string, key_columns array<string>").write.parquet(f"{folder}/capture_sources.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = topic_messages(spark, folder, one_task_per_key=False).select("key", "src_offset").rdd.glom().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(map(len, tasks)) < 1000
+    hot = [r.src_offset for task in tasks for r in task if "hot" in r.key]
+    assert hot == [n for n in range(2000) if n % 10]

@@ -189,11 +189,14 @@ def row_key_json(spark: SparkSession, folder: str, image_json: str = "_image") -
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def topic_messages(spark: SparkSession, folder: str) -> DataFrame:
+def topic_messages(spark: SparkSession, folder: str, one_task_per_key: bool = True) -> DataFrame:
     """MySQL change events re-keyed for publishing: one topic per source table.
 
     Rows come out hash-partitioned by (topic, key) and sorted by log position
-    inside each partition, so a writer keeps the log order of every key.
+    inside each partition, so a writer keeps the log order of every key.  A topic
+    that tasks append to at the same time needs this.  Without ``one_task_per_key``
+    partitions are ranges of (topic, key, position): a very hot key then fills several
+    partitions, which hold its messages in log order one after another.
     """
     events = valid_events(read_change_log(spark, folder), topics=topics_of(spark, folder, "mysql"))
     image = F.when(F.col("op") == "d", F.col("before_json")).otherwise(F.col("after_json"))
@@ -208,20 +211,19 @@ def topic_messages(spark: SparkSession, folder: str) -> DataFrame:
         ).alias("value"),
         mysql_seq().alias("seq"),
     )
-    return (
-        keyed.repartition("out_topic", "key")
-        .sortWithinPartitions("out_topic", "key", "seq")
-        .withColumnRenamed("out_topic", "topic")
-    )
+    order = ["out_topic", "key", "seq"]
+    dealt = keyed.repartition(*order[:2]) if one_task_per_key else keyed.repartitionByRange(*order)
+    return dealt.sortWithinPartitions(*order).withColumnRenamed("out_topic", "topic")
 
 
 def topic_sink(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
     """Publish MySQL change events to one topic per source table, keyed by row key.
 
     Without Kafka servers the messages go to a Kafka-shaped Parquet folder
-    (one sub-folder per topic), which is read back as the result.
+    (one sub-folder per topic), which is read back as the result.  A topic's files in
+    the order of their names hold each key's messages in log order.
     """
-    messages = topic_messages(spark, folder)
+    messages = topic_messages(spark, folder, one_task_per_key=servers is not None)
     if servers is not None:
         write_topic_messages(messages, servers=servers)
         return messages.select("src_partition", "src_offset", "topic", "key", "value")
@@ -271,8 +273,7 @@ def write_topic_messages(messages: DataFrame, servers: str | None = None, path:
     """Publish messages: to Kafka when ``servers`` is given (``topic, key, value``, with the
     source position as headers), else as a Kafka-shaped Parquet folder partitioned by topic.
 
-    ``messages`` is expected partitioned by (topic, key) and sorted by position
-    (``topic_messages``), so each key's messages are written in log order.
+    ``messages`` is expected as ``topic_messages`` gives them, so each key's messages are written in log order.
     """
     if servers is not None:
         headers = F.array(
