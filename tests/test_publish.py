@@ -8,7 +8,7 @@ import pytest
 from changelog_rows import log_frame, mysql_event, sqlserver_event
 from tidemark.plans.feed import change_messages, publish_changes_stream, read_published
 from tidemark.sources.change_log import read_change_log_stream
-from tidemark.streaming.publish import start_publishing
+from tidemark.streaming.publish import publish_batch, start_publishing
 
 USERS, ITEMS = "mysqlsrv.shop.users", "mssqlsrv.shop.dbo.items"
 
@@ -65,3 +65,22 @@ def test_landed_log(spark, data_dir):
     keyed = rows[rows["key"].notna()]
     assert len(keyed) and (keyed["key_seq"] == keyed.groupby(["topic", "key"]).cumcount() + 1).all()
     assert rows[rows["key"].isna()]["key_seq"].isna().all() and rows["topic"].nunique() > 20
+
+
+def test_repeated_batches_give_the_same_numbers(spark, tmp_path):
+    rng = random.Random(5)
+    rows = [("t", 0, 40_000 * n, "users", rng.choice(["hot", "hot", "hot", "a", "b"]), str(n)) for n in range(70)]
+    schema = "src_topic string, src_partition int, src_offset long, topic string, key string, value string"
+    expected, counts, written = {}, {}, []
+    for row in rows:
+        counts[row[4]] = counts.get(row[4], 0) + 1
+        expected[row[2]] = counts[row[4]]
+
+    def write(numbered):
+        written.append({r.src_offset: r.key_seq for r in numbered.collect()})
+
+    for number in [0, 1, 2, 2, 3, 4, 5, 6]:  # batch 2 runs again, as after a failure
+        batch = rows[max(0, number * 10 - 3) : number * 10 + 10]
+        publish_batch(spark.createDataFrame(batch + batch[-2:], schema), number, str(tmp_path), write)
+    assert written[2] == written[3] and [len(w) for w in written] == [10] * 8
+    assert {offset: n for w in written for offset, n in w.items()} == expected
