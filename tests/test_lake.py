@@ -287,3 +287,19 @@ def test_table_of_part_files_streams_like_one_file(spark, tmp_path, data_dir):
     log.repartition(6, "topic", "partition").write.parquet(str(tmp_path / "change_log.parquet"))
     want = sorted(map(str, users_to_lake(spark, f"{data_dir}/sf0.001").collect()))
     assert want and sorted(map(str, users_to_lake(spark, str(tmp_path)).collect())) == want
+
+
+def test_small_batches_compact_only_when_the_lake_has_grown(spark, tmp_path):
+    from tidemark.streaming.lake_upsert import upsert_batch
+
+    rows = [
+        (USERS_TOPIC, 0, n, n * 60, None, mysql_event("c", None, {"uuid": str(n % 5), "age": n, "ts": f"2026-03-02T{n:02d}:00:00.000Z"}, "shop", "users", 1, n))
+        for n in range(16)
+    ]
+    lake = users_lake(spark, str(tmp_path / "lake"))
+    stream = spark.newSession()
+    for k in range(8):
+        upsert_batch(lake, log_frame(stream, rows[2 * k : 2 * k + 2]), k, users_lake_changes, compact_growth=1, partitions=1)
+    assert len(lake.bases()) == 3  # after 1, 3 and 7 pieces
+    assert {r.uuid: r.age for r in lake.read_merged().collect()} == {str(n % 5): n for n in range(16)}
+    assert all(len(list(piece.glob("*.parquet"))) == 1 for piece in (tmp_path / "lake" / "changes").iterdir())
