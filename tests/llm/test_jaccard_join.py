@@ -1,3 +1,4 @@
+import pathlib
 import random
 import re
 
@@ -70,3 +71,26 @@ def test_marks_never_hide_common_shingles():
         assert len(np.intersect1d(*sets)) <= bound <= min(map(len, sets))
         if not common and max(map(len, sets)) < 2 * min(map(len, sets)):
             assert bound <= 1 + 0.4 * min(map(len, sets))
+
+
+def test_tables_stay_smaller_than_the_texts(spark):
+    rng = random.Random(3)
+    draw = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(600))
+    texts = [f"{half} {draw()}" for half in (draw() for _ in range(150)) for _ in range(2)]  # they meet in some bucket, but are far apart
+    folder = pathlib.Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    room = lambda: sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+    before = room()
+    found = join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()
+    assert all(r.doc_id == r.component_id for r in found)
+    assert room() - before < sum(map(len, texts)) / 2
+
+
+def test_rows_without_a_wanted_key_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(join, "KEY_MARKS", 1 << 17)
+    rows = spark.range(20_000).selectExpr("nullif(cast(id as string), '7') AS key", "id AS bits", "id AS map")
+    wanted = rows.where("bits % 100 = 7").select("key")
+    perhaps, others = join._split(rows, wanted, "key")
+    assert perhaps.columns == rows.columns
+    perhaps, others = ([r.bits for r in part.collect()] for part in (perhaps, others))
+    assert sorted(perhaps + others) == list(range(20_000))
+    assert set(range(7, 20_000, 100)) <= set(perhaps) and len(perhaps) < 300

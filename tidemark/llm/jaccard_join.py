@@ -17,13 +17,17 @@ that are one component are done.  In the others all nodes are compared, in block
 bounded size that give one link per node.  So components are exact, and no step lists
 the pairs of a group.
 
+Room.  Shingles take more room than the text they come from, so no table holds them all.
+Bitmaps, which are much smaller, are kept for every node; shingles are made anew from the
+texts of the few nodes whose bitmaps leave a link open.
+
 Null texts and texts without words have no shingles and link with nothing.  Repeated
 keys are rows of their own; rows without a key link with nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,6 +42,8 @@ from tidemark.sources.tables import read_table
 WORDS, PERCENT = 5, 80
 #: Times that regions are cut round pivots before what is left is compared, in blocks of so many nodes.
 LEVELS, BLOCK = 2, 512
+#: Bits that mark wanted keys, whatever their number: 4 MB.
+KEY_MARKS = 1 << 25
 #: Shingles that a task gives back in one batch.
 SHINGLES_AT_ONCE = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -107,21 +113,36 @@ def buckets(held: np.ndarray, percent: int, starts: list[int]) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
-    """The key, number of shingles and node of each document."""
+    """The key, number of shingles, node and marks of each document."""
 
-    @F.pandas_udf("n long, node long")
+    @F.pandas_udf("n long, node long, marks binary")
     def sketch(texts: pd.Series) -> pd.DataFrame:
-        held = [shingles(t, words) for t in texts]
-        return pd.DataFrame({"n": [len(h) for h in held], "node": [_node(h) for h in held]}, dtype="int64")
+        found = [(len(h), _node(h), marks(h)) for h in (shingles(t, words) for t in texts)]
+        return pd.DataFrame(found, columns=["n", "node", "marks"])
 
     return docs.select("key", sketch("text").alias("s")).select("key", "s.*")
 
 
-def _held(texts: DataFrame, words: int) -> DataFrame:
-    """The shingles, marks and number of shingles of each node, from rows (node, text); texts of other nodes under a repeated key are left out."""
+def _split(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of ``keys``, and those that surely have none.
+
+    Each key marks one bit of a map that all tasks hold, so a join with the first rows
+    needs to move few others.
+    """
+    bit = F.pmod(F.xxhash64(keys[key]), F.lit(KEY_MARKS))
+    maps = F.broadcast(keys.groupBy(F.bitmap_bucket_number(bit).alias("map")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")))
+    bit = F.pmod(F.xxhash64(rows[key]), F.lit(KEY_MARKS))
+    at = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring(maps["bits"], (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = (F.bitmap_bucket_number(bit) == maps["map"]) & (F.getbit(byte, (at % 8).cast("int")) == 1)
+    return rows.join(maps, marked, "left_semi"), rows.join(maps, marked, "left_anti")
+
+
+def _held(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """The shingles of ``nodes`` (node, key), made from their texts; texts of other nodes under a repeated key are left out."""
 
     def table(nodes: list[int], held: list[np.ndarray]) -> pd.DataFrame:
-        return pd.DataFrame({"node": nodes, "n": list(map(len, held)), "marks": list(map(marks, held)), "held": [h.view(np.int64) for h in held]})
+        return pd.DataFrame({"node": nodes, "held": [h.view(np.int64) for h in held]})
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -138,7 +159,8 @@ def _held(texts: DataFrame, words: int) -> DataFrame:
             if nodes:
                 yield table(nodes, held)
 
-    return texts.mapInPandas(whole, "node long, n long, marks binary, held array<long>")
+    texts = _split(docs, nodes, "key")[0].join(nodes, "key").select("node", "text")
+    return texts.mapInPandas(whole, "node long, held array<long>")
 
 
 def _regions(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -179,13 +201,13 @@ def _regions(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return sent.groupBy("part").applyInPandas(meet, "region long, node long").distinct()
 
 
-def _measured(pairs: DataFrame, sets: DataFrame, farthest: float) -> DataFrame:
+def _measured(pairs: DataFrame, sets: DataFrame, held_by: Callable[[DataFrame], DataFrame], farthest: float) -> DataFrame:
     """Pairs (a, b) with the sizes of their intersection and union; none is counted as common beyond a distance of ``farthest``.
 
-    The marks of most pairs show that they are further apart, so few sets of shingles are moved.
+    The marks of most pairs show that they are further apart, so few sets of shingles are made and moved.
     """
 
-    def joined(pairs: DataFrame, *columns: str) -> DataFrame:
+    def joined(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
         for side in "ab":
             pairs = pairs.join(sets.select(F.col("node").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]), side)
         return pairs
@@ -195,8 +217,9 @@ def _measured(pairs: DataFrame, sets: DataFrame, farthest: float) -> DataFrame:
         common = np.array([most_common(*x, n) for *x, n in zip(a, b, zip(a_n, b_n))], float)
         return pd.Series(1 - common / (a_n + b_n - common) > farthest)
 
-    rough = written(joined(pairs, "marks", "n").select("a", "b", far("a_marks", "b_marks", "a_n", "b_n").alias("far")).distinct(), "rough")
-    both = joined(rough.where("not far").select("a", "b"), "held")
+    rough = written(joined(pairs, sets, "marks", "n").select("a", "b", far("a_marks", "b_marks", "a_n", "b_n").alias("far")).distinct(), "rough")
+    near = rough.where("not far").select("a", "b")
+    both = joined(near, held_by(near.select(F.explode(F.array("a", "b")).alias("node"))), "held")
     both = both.select("a", "b", F.size(F.array_intersect("a_held", "b_held")).alias("common"), (F.size("a_held") + F.size("b_held")).alias("sum"))
     apart = rough.where("far").select("a", "b", F.lit(0).alias("common"), F.lit(1).alias("union"))
     return both.select("a", "b", "common", (F.col("sum") - F.col("common")).alias("union")).distinct().unionByName(apart)
@@ -250,19 +273,20 @@ def _possible(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     return group.loc[near.any(1), ["region", "low", "high", "node"]]
 
 
-def _compared(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _compared(cells: DataFrame, sets: DataFrame, held_by: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links within cells (region, node, size), compared in pairs of blocks of bounded size: marks first, then shingles."""
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda k: F.struct(F.least(k, own).alias("low"), F.greatest(k, own).alias("high")))
     dealt = cells.select("region", "node", F.inline(pairs)).join(sets.select("node", "n", "marks"), "node")
     possible = dealt.groupBy("region", "low", "high").applyInPandas(lambda g: _possible(g, percent), "region long, low int, high int, node long")
-    met = written(possible, "possible").join(sets.select("node", "held"), "node")
+    possible = written(possible, "possible")
+    met = possible.join(held_by(possible.select("node")), "node")
     return met.groupBy("region", "low", "high").applyInPandas(lambda g: _linked(g, percent), "a long, b long")
 
 
-def _groups(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The component of each linked node."""
+def _groups(regions: DataFrame, sets: DataFrame, held_by: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """The component of each linked node; ``held_by`` gives the shingles of the nodes asked for."""
     apart = 1 - F.col("common") / F.col("union")
     near = 1 - percent / 100 + 1e-9
     links, cells = None, None
@@ -270,7 +294,7 @@ def _groups(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         rank = regions.groupBy("node").agg(F.count("*").alias("rank"))
         pivots = regions.join(rank, "node").groupBy("region").agg(F.max(F.struct("rank", "node")).alias("top")).select("region", F.col("top.node").alias("pivot"))
         placed = regions.join(pivots, "region").where("node != pivot")
-        measured = written(_measured(placed.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets, 2 * near), "measured")
+        measured = written(_measured(placed.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets, held_by, 2 * near), "measured")
         new = measured.where(100 * F.col("common") >= percent * F.col("union")).select("a", "b")
         links = new if links is None else links.unionByName(new)
         groups = components(links)
@@ -282,7 +306,7 @@ def _groups(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         outside = placed.join(beyond, ["node", "pivot"]).select("region", "node")
         regions = written(_still_open(outside, groups).select("region", "node"), "regions")
     rest = _still_open(cells, groups).unionByName(_still_open(regions, groups))
-    return components(links.unionByName(written(_compared(rest, sets, percent), "compared")))
+    return components(links.unionByName(written(_compared(rest, sets, held_by, percent), "compared")))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -292,9 +316,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     regions = written(_regions(docs.where("key is not null"), words, percent), "regions")
 
     linkable = (F.col("n") > 0) & F.col("key").isNotNull()
-    one_each = rows.where(linkable).join(regions.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
-    sets = written(_held(docs.join(one_each, "key").select("node", "text"), words), "shingles")
-    groups = _groups(regions, sets, percent)
+    one_each = rows.where(linkable).groupBy("node").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("marks").alias("marks"))
+    sets = written(one_each.join(regions.select("node").distinct(), "node", "left_semi"), "nodes")
+
+    def held_by(nodes: DataFrame) -> DataFrame:
+        return _held(docs, sets.select("node", "key").join(nodes.distinct(), "node", "left_semi"), words)
+
+    groups = _groups(regions, sets, held_by, percent)
     placed = rows.join(groups, "node", "left").withColumn("component", F.when(linkable, F.coalesce("component", "node")))
     least = placed.where(linkable).groupBy("component").agg(F.min("key").alias("component_id"))
     return placed.join(least, "component", "left").select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id"))
@@ -303,8 +331,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each component, that of the least key; rows without a key stay."""
     found = near_duplicates(docs, key, text)
-    dropped = found.where(F.col(key) != F.col("component_id")).select(F.col(key)).distinct()
-    return docs.join(dropped, key, "left_anti").select(*docs.columns)
+    dropped = written(found.where(F.col(key) != F.col("component_id")).select(F.col(key)).distinct(), "dropped")
+    perhaps, kept = _split(docs, dropped, key)
+    return kept.unionByName(perhaps.join(dropped, key, "left_anti").select(*docs.columns))
 
 
 def grouped_documents(spark: SparkSession, folder: str) -> DataFrame:
