@@ -1,4 +1,6 @@
+import bisect
 import random
+import time
 
 import numpy as np
 import pytest
@@ -72,3 +74,19 @@ def test_documents(spark, data_dir):
     assert set(rows["doc_id"]) == set(docs)
     assert (rows.groupby("doc_id")["length"].sum() == rows.groupby("doc_id")["doc_tokens"].first()).all()
     assert padding(rows.groupby("sequence_id")["length"].sum(), 2048) <= 0.03 * rows["length"].sum()
+
+
+def test_adding_a_piece_takes_little_time():
+    rng = random.Random(4)
+    lengths = [rng.randint(1, 2047) for _ in range(1500)]
+
+    def least_time(job):
+        times = []
+        for _ in range(9):
+            began = time.process_time()
+            job()
+            times.append(time.process_time() - began)
+        return min(times)
+
+    insertions = least_time(lambda: [bisect.insort([], n) for n in lengths * 10])
+    assert least_time(lambda: packing.differenced(lengths, 760)) < 15 * insertions

@@ -20,6 +20,7 @@ table gives no sequence.
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -44,27 +45,33 @@ def differenced(lengths: list[int], windows: int) -> tuple[int, list[list[int]]]
     """The longest window, and the numbers of the pieces in each, after multiway differencing.
 
     A partial partition keeps only its windows that aren't empty, longest first, each
-    with the node of a tree that tells its pieces.
+    with the node of a tree that tells its pieces.  Lengths are negative, so that the
+    lists are in rising order: most merges add one piece, which takes one insertion.
     """
-    heap = [(-n, i, np.array([n]), np.array([i])) for i, n in enumerate(lengths)]
+    heap = [(-n, i, [-n], [i]) for i, n in enumerate(lengths)]
     heapq.heapify(heap)
     joined: list[tuple[int, int]] = []
     made = len(lengths)
     while len(heap) > 1:
-        parts = [heapq.heappop(heap)[2:] for _ in range(2)]
-        (long, at), (short, to) = sorted(parts, key=lambda p: -len(p[0]))
-        free = min(len(short), windows - len(long))  # the longest of one partition get the empty windows of the other
-        met = len(short) - free
-        kept = len(long) - met
-        sums = np.concatenate([long[:kept], long[kept:] + short[free:][::-1], short[:free]])
-        nodes = np.concatenate([at[:kept], len(lengths) + len(joined) + np.arange(met), to[:free]])
-        joined += zip(at[kept:].tolist(), to[free:][::-1].tolist())
-        order = np.argsort(-sums, kind="stable")
-        sums, nodes, made = sums[order], nodes[order], made + 1
-        heapq.heappush(heap, (int((sums[-1] if len(sums) == windows else 0) - sums[0]), made, sums, nodes))
+        (sums, nodes), (short, to) = sorted((heapq.heappop(heap)[2:] for _ in range(2)), key=lambda p: -len(p[0]))
+        free = min(len(short), windows - len(sums))  # the longest of one partition get the empty windows of the other
+        kept = len(sums) - len(short) + free
+        moved = [(a + b, x, y) for a, b, x, y in zip(sums[kept:], short[free:][::-1], nodes[kept:], to[free:][::-1])]
+        del sums[kept:], nodes[kept:]
+        for total, x, y in moved:
+            at = bisect_right(sums, total)
+            sums.insert(at, total)
+            nodes.insert(at, len(lengths) + len(joined))
+            joined.append((x, y))
+        for total, node in zip(short[:free], to):
+            at = bisect_right(sums, total)
+            sums.insert(at, total)
+            nodes.insert(at, node)
+        made += 1
+        heapq.heappush(heap, (sums[0] - (sums[-1] if len(sums) == windows else 0), made, sums, nodes))
     _, _, sums, nodes = heap[0]
     held = []
-    for node in nodes.tolist():
+    for node in nodes:
         pieces, todo = [], [node]
         while todo:
             node = todo.pop()
@@ -73,7 +80,7 @@ def differenced(lengths: list[int], windows: int) -> tuple[int, list[list[int]]]
             else:
                 todo += joined[node - len(lengths)]
         held.append(pieces)
-    return int(sums[0]), held
+    return -sums[0], held
 
 
 def _without_tail(pieces: list[Piece], tokens: int) -> tuple[list[Piece], list[list[Piece]]]:
