@@ -3,6 +3,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import bpe
@@ -67,3 +68,17 @@ def test_digests_of_the_corpus(spark, data_dir):
         decoded = tokenizer.decode(ids, skip_special_tokens=False)
         want = (len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
         assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == want
+
+
+def test_a_worker_holds_few_texts_and_pieces(spec, spark, monkeypatch):
+    held, coder = [], bpe.Encoder(spec)
+    monkeypatch.setattr(bpe, "CACHED_PIECES", 1000)
+    monkeypatch.setattr(bpe, "encoder", lambda _: coder)
+    encode = coder.encode
+    monkeypatch.setattr(coder, "encode", lambda texts: held.append(len(texts)) or encode(texts))
+    rng = random.Random(3)
+    texts = [None, *(" ".join("".join(rng.choices("aeinst", k=9)) + rng.choice(["", ",", "."]) for _ in range(20)) for _ in range(700))]
+    batches = bpe.encode_udf(spec).func(iter([pa.array(texts, pa.string()), pa.array([], pa.string())]))
+    ids = [i for batch in batches for i in batch.to_pylist()]
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [coder._plain(t or "") for t in texts]
+    assert max(held) <= 256 and len(coder.pieces) + len(coder.older) <= 1000

@@ -90,3 +90,10 @@ def test_adding_a_piece_takes_little_time():
 
     insertions = least_time(lambda: [bisect.insort([], n) for n in lengths * 10])
     assert least_time(lambda: packing.differenced(lengths, 760)) < 15 * insertions
+
+
+def test_texts_are_encoded_by_the_worker_that_packs_them(spark, capsys):
+    docs = spark.createDataFrame([(1, "one")], "doc_id long, text string")
+    packing.pack_documents(docs, tokenizer_json()).explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "ArrowEvalPython" in line]
+    assert len(steps) == 1 and "segment" in steps[0]

@@ -10,6 +10,8 @@ between two agreed tokens gives what encoding the whole text gives.
 Tokenizers that discard white space encode every piece between white space on
 its own, so pieces seen before come from a bounded cache.  If the tokenizer also folds
 case and keeps signs apart from words, "Word," is made of what "word" and "," give.
+Texts pass through a worker a slice at a time, as an executor runs several workers and
+each has a cache and texts of its own.
 
 Null texts count as empty and give no ids.  Rows are independent: repeated rows
 and keys stay as they are, and an empty table gives an empty result.
@@ -23,15 +25,19 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
+from tidemark.llm.batches import lean
 from tidemark.sources.tables import read_table
 
 #: Texts with more characters are encoded in segments of this length: some thousand words, which only long documents have.
 SEGMENT_CHARS = 1 << 14
-#: Pieces a worker remembers; the cache then starts afresh.
+#: Pieces a worker remembers, some 150 bytes each: the older half goes when the newer one is full.
 CACHED_PIECES = 600_000
+#: Texts of a batch that a worker holds as Python objects at a time.
+TEXTS_AT_ONCE = 256
 #: Tokens in a row that must be equal for two encodings to agree.
 AGREEING = 4
 
@@ -60,6 +66,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.pieces: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         plain = self._plain
         self.drops_space = bool(plain("x y")) and plain(" x \n y ") == plain("x") + plain("y")
         self.folds_case = plain("QXJAZ") == plain("qxjaz")
@@ -75,29 +82,25 @@ class Encoder:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if not self.drops_space:
             return [np.array(self._plain(t), "<u4").tobytes() for t in texts]
-        known, out = self.pieces, []
+        out = []
         for text in texts:
-            pieces = text.encode("utf-8").split()
-            try:
-                out.append(b"".join([known[p] for p in pieces]))
-            except KeyError:
-                if len(known) > CACHED_PIECES:
-                    known.clear()
-                out.append(b"".join([known.get(p) or self._piece(p) for p in pieces]))
+            known = self.pieces
+            out.append(b"".join([known.get(p) or self._piece(p) for p in text.encode("utf-8").split()]))
         return out
 
     def _piece(self, piece: bytes) -> bytes:
-        """The ids of a piece without white space, which is then known."""
-        plain = piece.lower() if self.folds_case and self.marks.isdisjoint(piece) else piece
-        word = plain.rstrip(self.own_tokens) if plain is not piece else piece
-        if word and word != plain and (word[-1:].isalnum() or word[-1] > 127 and _is_latin(word.decode("utf-8")[-1])):
-            ids = b"".join(self.pieces.get(p) or self._piece(p) for p in (word, plain[len(word) :]))
-        else:
-            text = plain.decode("utf-8")
-            if self.takes_words and _is_latin(text):
-                ids = np.array(self._latin_word(text), "<u4").tobytes()
+        """The ids of a piece without white space, which is then remembered."""
+        ids = self.older.get(piece)
+        if ids is None:
+            plain = piece.lower() if self.folds_case and self.marks.isdisjoint(piece) else piece
+            word = plain.rstrip(self.own_tokens) if plain is not piece else piece
+            if word and word != plain and (word[-1:].isalnum() or word[-1] > 127 and _is_latin(word.decode("utf-8")[-1])):
+                ids = b"".join(self.pieces.get(p) or self._piece(p) for p in (word, plain[len(word) :]))
             else:
-                ids = np.array(self._plain(text), "<u4").tobytes()
+                text = plain.decode("utf-8")
+                ids = np.array(self._latin_word(text) if self.takes_words and _is_latin(text) else self._plain(text), "<u4").tobytes()
+        if len(self.pieces) >= CACHED_PIECES // 2:
+            self.older, self.pieces = self.pieces, {}
         self.pieces[piece] = ids
         return ids
 
@@ -136,6 +139,10 @@ class Encoder:
             parts = [self.join(*parts[k : k + 2]) if k + 1 < len(parts) else parts[k] for k in range(0, len(parts), 2)]
         return np.array(parts[0][1], "<u4").tobytes()
 
+    def whole(self, segments: list[str], ids: list[bytes] | None) -> bytes:
+        """The encoding of one text as ``segment_documents`` gives it."""
+        return self.encode(segments)[0] if ids is None else self.join_all(segments, ids)
+
 
 def _agreed(tokens: list[tuple[int, int, int]], ids: list[int]) -> int:
     """How many tokens in a row, from the first, have these ids."""
@@ -164,9 +171,12 @@ def encoder(spec: str) -> Encoder:
 def encode_udf(spec: str):
     """A column function: text to ids (little-endian unsigned 32-bit integers)."""
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(encoder(spec).encode(texts.fillna("").tolist()), dtype=object)
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in lean(batches):
+            slices = (texts[at : at + TEXTS_AT_ONCE].fill_null("").to_pylist() for at in range(0, len(texts), TEXTS_AT_ONCE))
+            yield pa.chunked_array([pa.array(encoder(spec).encode(s), pa.binary()) for s in slices], pa.binary()).combine_chunks()
+            del texts
 
     return encode
 
@@ -189,23 +199,44 @@ def encode_documents(docs: DataFrame, spec: str, text: str = "text", to: str = "
     return short.unionByName(_encode_long(docs.where(is_long), spec, text, to, segment_chars))
 
 
-def _encode_long(docs: DataFrame, spec: str, text: str, to: str, size: int) -> DataFrame:
-    """Encodes the segments of each text in parallel tasks and joins them by row."""
-    others = [c for c in docs.columns if c not in (text, to)]
+def segment_documents(docs: DataFrame, spec: str, text: str = "text", segment_chars: int = SEGMENT_CHARS) -> DataFrame:
+    """What ``Encoder.whole`` needs for each text, for jobs that use the ids in the worker that makes them.
+
+    Column row holds the other columns, segments the text.  Only long texts have several
+    segments, and their ids in column ids.
+    """
+    whole = F.coalesce(F.col(text), F.lit(""))
+    is_long = F.length(whole) > segment_chars
+    row = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c != text]).alias("row")
+    short = docs.where(~is_long).select(row, F.array(whole).alias("segments"), F.lit(None).cast("array<binary>").alias("ids"))
+    return short.unionByName(_code_segments(docs.where(is_long), spec, text, segment_chars))
+
+
+def _code_segments(docs: DataFrame, spec: str, text: str, size: int) -> DataFrame:
+    """Cuts each text into segments and encodes these in parallel tasks."""
     last = F.floor((F.length(text) - 1) / size).cast("int")
     cuts = F.transform(F.sequence(F.lit(0), last), lambda i: F.col(text).substr(i * size + 1, F.lit(size)))
-    rows = docs.select(F.monotonically_increasing_id().alias("row_no"), F.struct(F.lit(0).alias("_"), *others).alias("row"), cuts.alias("cuts"))
+    row = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c != text]).alias("row")
+    rows = docs.select(F.monotonically_increasing_id().alias("row_no"), row, cuts.alias("cuts"))
     parts = rows.select("row_no", "row", F.posexplode("cuts").alias("part", "segment"))
     parts = parts.withColumn("row", F.when(F.col("part") == 0, F.col("row"))).repartition("row_no", "part")
-
-    @F.pandas_udf("binary")
-    def joined(texts: pd.Series, ids: pd.Series) -> pd.Series:
-        return pd.Series([encoder(spec).join_all(list(t), list(i)) for t, i in zip(texts, ids)], dtype=object)
-
     coded = parts.withColumn("ids", encode_udf(spec)("segment"))
     whole = coded.groupBy("row_no").agg(F.first("row", ignorenulls=True).alias("row"), F.array_sort(F.collect_list(F.struct("part", "segment", "ids"))).alias("parts"))
-    named = {c: F.col("row")[c] for c in others} | {text: F.array_join("parts.segment", ""), to: joined("parts.segment", "parts.ids")}
-    return whole.select(*[named[c].alias(c) for c in [*[c for c in docs.columns if c != to], to]])
+    return whole.select("row", F.col("parts.segment").alias("segments"), F.col("parts.ids").alias("ids"))
+
+
+def _encode_long(docs: DataFrame, spec: str, text: str, to: str, size: int) -> DataFrame:
+    """Encodes the segments of each text in parallel tasks and joins them by row."""
+
+    @F.arrow_udf("binary")
+    def joined(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for texts, ids in lean(batches):
+            yield pa.array((encoder(spec).join_all(t.as_py(), i.as_py()) for t, i in zip(texts, ids)), pa.binary())
+            del texts, ids
+
+    columns = [c for c in docs.columns if c != to]
+    named = {c: F.col("row")[c] for c in columns if c != text} | {text: F.array_join("segments", ""), to: joined("segments", "ids")}
+    return _code_segments(docs.select(*columns), spec, text, size).select(*[named[c].alias(c) for c in [*columns, to]])
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

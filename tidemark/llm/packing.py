@@ -11,8 +11,8 @@ longest pieces are cut in half first, which only happens with few or awkward doc
 A sequence whose length is a power of two needs no padding.  Tokens that would leave a
 window mostly empty therefore go to a few such sequences.
 
-Each task packs the documents that it reads, some million tokens at a time, so nothing
-is shuffled and memory stays bounded.  Null and empty texts still have their end token.
+Each task encodes and packs the documents that it reads, some million tokens at a time,
+so only the segments of long texts are shuffled and memory stays bounded.  Null and empty texts still have their end token.
 Repeated rows and keys are documents of their own, a null key stays null, and an empty
 table gives no sequence.
 """
@@ -29,7 +29,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tidemark.llm.bpe import encode_documents, tokenizer_json
+from tidemark.llm.batches import lean
+from tidemark.llm.bpe import TEXTS_AT_ONCE, encoder, segment_documents, tokenizer_json
 from tidemark.sources.tables import read_table
 
 #: Tokens that a task packs at a time.
@@ -160,13 +161,19 @@ def pack_documents(docs: DataFrame, spec: str, size: int = 2048, key: str = "doc
     pieces: for each, the document's key, start (its tokens before the piece), length,
     offset (in the sequence) and doc_tokens.  Every token lies in one piece.
     """
-    coded = encode_documents(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), spec)
-    piece = pa.struct([("key", to_arrow_type(coded.schema["key"].dataType)), *((c, pa.int64()) for c in ("start", "length", "offset", "doc_tokens"))])
+    texts = segment_documents(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), spec).select("row.key", "segments", "ids")
+    piece = pa.struct([("key", to_arrow_type(texts.schema["key"].dataType)), *((c, pa.int64()) for c in ("start", "length", "offset", "doc_tokens"))])
     names = [field.name for field in piece]
     end = np.array([end_id], "<u4").tobytes()
 
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, bytes]]:
+        for batch in lean(batches):
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                for row in batch.slice(at, TEXTS_AT_ONCE).to_pylist():
+                    yield row["key"], encoder(spec).whole(row["segments"], row["ids"]) + end
+            del batch
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((k, ids + end) for b in batches for k, ids in zip(b["key"].to_pylist(), b["token_ids"].to_pylist()))
         first, ready = TaskContext.get().partitionId() << 33, []
 
         def batch() -> pa.RecordBatch:
@@ -174,7 +181,7 @@ def pack_documents(docs: DataFrame, spec: str, size: int = 2048, key: str = "doc
             pieces = pa.array([[dict(zip(names, p)) for p in window] for window in pieces], pa.list_(piece))
             return pa.RecordBatch.from_arrays([pa.array(range(first, first + len(ready)), pa.int64()), pa.array(ids, pa.binary()), pieces], ["sequence_id", "token_ids", "pieces"])
 
-        for sequence in _sequences(rows, size):
+        for sequence in _sequences(coded(batches), size):
             ready.append(sequence)
             if len(ready) == 1024:
                 yield batch()
@@ -182,8 +189,8 @@ def pack_documents(docs: DataFrame, spec: str, size: int = 2048, key: str = "doc
         if ready:
             yield batch()
 
-    kind = coded.schema["key"].dataType.simpleString()
-    return coded.select("key", "token_ids").mapInArrow(pack, f"sequence_id long, token_ids binary, pieces array<struct<key: {kind}, start: long, length: long, offset: long, doc_tokens: long>>")
+    kind = texts.schema["key"].dataType.simpleString()
+    return texts.mapInArrow(pack, f"sequence_id long, token_ids binary, pieces array<struct<key: {kind}, start: long, length: long, offset: long, doc_tokens: long>>")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
