@@ -34,6 +34,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from xxhash import xxh3_64_intdigest
 
+from tidemark.llm.batches import lean
 from tidemark.llm.components import components
 from tidemark.llm.files import written
 from tidemark.sources.tables import read_table
@@ -116,9 +117,10 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     """The key, number of shingles, node and marks of each document."""
 
     @F.pandas_udf("n long, node long, marks binary")
-    def sketch(texts: pd.Series) -> pd.DataFrame:
-        found = [(len(h), _node(h), marks(h)) for h in (shingles(t, words) for t in texts)]
-        return pd.DataFrame(found, columns=["n", "node", "marks"])
+    def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in lean(batches):
+            found = [(len(h), _node(h), marks(h)) for h in (shingles(t, words) for t in texts)]
+            yield pd.DataFrame(found, columns=["n", "node", "marks"])
 
     return docs.select("key", sketch("text").alias("s")).select("key", "s.*")
 
@@ -145,7 +147,7 @@ def _held(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
         return pd.DataFrame({"node": nodes, "held": [h.view(np.int64) for h in held]})
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in lean(batches):
             nodes, held, size = [], [], 0
             for node, text in zip(batch["node"], batch["text"]):
                 found = shingles(text, words)
@@ -169,7 +171,7 @@ def _regions(docs: DataFrame, words: int, percent: int) -> DataFrame:
     starts = _class_starts(percent)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in lean(batches):
             for texts in (batch["text"].iloc[k : k + 2000] for k in range(0, len(batch), 2000)):
                 held = {_node(h): h for h in (shingles(t, words) for t in texts) if len(h)}
                 if not held:
