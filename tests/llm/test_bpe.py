@@ -82,3 +82,16 @@ def test_a_worker_holds_few_texts_and_pieces(spec, spark, monkeypatch):
     ids = [i for batch in batches for i in batch.to_pylist()]
     assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [coder._plain(t or "") for t in texts]
     assert max(held) <= 256 and len(coder.pieces) + len(coder.older) <= 1000
+
+
+def test_one_worker_encodes_and_decodes(spark, spec, data_dir):
+    plan = bpe.encoded_documents(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 3  # short texts, segments, and texts joined from these
+    texts = odd_texts() * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    coder = bpe.Encoder(spec)
+    for r in bpe.encode_documents(docs, spec, segment_chars=300, back="back").collect():
+        ids = coder._plain(texts[r.doc_id])
+        assert (np.frombuffer(r.token_ids, "<u4").tolist(), r.back) == (ids, coder.tokenizer.decode(ids, skip_special_tokens=False))
+    coded = [b.field("ids") for b in bpe.encode_udf(spec, decoded=True).func(iter([pa.array(texts, pa.string())]))]
+    assert max(map(len, coded)) <= 256 and sum(map(len, coded)) == len(texts)

@@ -19,9 +19,11 @@ and keys stay as they are, and an empty table gives an empty result.
 
 from __future__ import annotations
 
+import codecs
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -38,6 +40,8 @@ SEGMENT_CHARS = 1 << 14
 CACHED_PIECES = 600_000
 #: Texts of a batch that a worker holds as Python objects at a time.
 TEXTS_AT_ONCE = 256
+#: The same for texts joined from segments.
+LONG_TEXTS_AT_ONCE = 16
 #: Tokens in a row that must be equal for two encodings to agree.
 AGREEING = 4
 
@@ -50,7 +54,8 @@ def tokenizer_json(path: str | None = None) -> str:
 
 #: Byte-level tokenizers write each byte as a visible sign: those without one of their own follow from U+0100 on.
 _SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_BYTE_SIGNS = {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in _SHOWN)}
+_HIDDEN = [b for b in range(256) if b not in _SHOWN]
+_BYTE_SIGNS = "".join(chr(b if b in _SHOWN else 256 + _HIDDEN.index(b)) for b in range(256))
 
 
 def _is_latin(text: str) -> bool:
@@ -58,6 +63,11 @@ def _is_latin(text: str) -> bool:
     return text.isalpha() and max(text) < "\u0250" and "\u0130" not in text
 
 
+def _as_bytes(ids: list[int]) -> bytes:
+    """Little-endian unsigned 32-bit integers."""
+    return pack(f"<{len(ids)}I", *ids)
+
+
 class Encoder:
     """A tokenizer without truncation, padding or added special tokens."""
 
@@ -65,15 +75,17 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.pieces: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
         plain = self._plain
         self.drops_space = bool(plain("x y")) and plain(" x \n y ") == plain("x") + plain("y")
         self.folds_case = plain("QXJAZ") == plain("qxjaz")
-        self.takes_words = self.folds_case and all(self._latin_word(w) == plain(w) for w in ("qxjaz", "\u00c9\u00dfqx\u0142"))
+        self.marks = frozenset(t.content.encode("utf-8")[0] for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.takes_words = self.folds_case and not any(m > 127 or chr(m).isalpha() for m in self.marks)
+        self.takes_words &= all(self._word(w.lower().encode("utf-8")) == _as_bytes(plain(w)) for w in ("qxjaz", "\u00c9\u00dfqx\u0142"))
         # Signs that never share a token with a word before them.
         self.own_tokens = bytes(c for c in b".,;:!?*$%&#)" if plain(f"qx{chr(c) * 2}") == plain("qx") + plain(chr(c) * 2))
-        self.marks = frozenset(t.content.encode("utf-8")[0] for t in self.tokenizer.get_added_tokens_decoder().values())
 
     def _plain(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -81,32 +93,40 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if not self.drops_space:
-            return [np.array(self._plain(t), "<u4").tobytes() for t in texts]
+            return [_as_bytes(self._plain(t)) for t in texts]
         out = []
         for text in texts:
-            known = self.pieces
-            out.append(b"".join([known.get(p) or self._piece(p) for p in text.encode("utf-8").split()]))
+            known, whole = self.pieces, text.encode("utf-8")
+            if self.folds_case and not any(m in whole for m in self.marks):
+                whole = whole.lower()
+            out.append(b"".join([known.get(p) or self._piece(p) for p in whole.split()]))
         return out
 
     def _piece(self, piece: bytes) -> bytes:
         """The ids of a piece without white space, which is then remembered."""
         ids = self.older.get(piece)
         if ids is None:
-            plain = piece.lower() if self.folds_case and self.marks.isdisjoint(piece) else piece
-            word = plain.rstrip(self.own_tokens) if plain is not piece else piece
-            if word and word != plain and (word[-1:].isalnum() or word[-1] > 127 and _is_latin(word.decode("utf-8")[-1])):
-                ids = b"".join(self.pieces.get(p) or self._piece(p) for p in (word, plain[len(word) :]))
-            else:
-                text = plain.decode("utf-8")
-                ids = np.array(self._latin_word(text) if self.takes_words and _is_latin(text) else self._plain(text), "<u4").tobytes()
+            ids = self._word(piece.lower()) if self.takes_words and piece.isalpha() else self._mixed(piece)
         if len(self.pieces) >= CACHED_PIECES // 2:
             self.older, self.pieces = self.pieces, {}
         self.pieces[piece] = ids
         return ids
 
-    def _latin_word(self, word: str) -> list[int]:
-        """The ids of a word of Latin letters, straight from the merges: it needs no splitting."""
-        return [t.id for t in self.tokenizer.model.tokenize(word.lower().encode("utf-8").decode("latin-1").translate(_BYTE_SIGNS))]
+    def _mixed(self, piece: bytes) -> bytes:
+        """The ids of a piece that may hold signs, digits and letters beyond A to Z."""
+        if not self.folds_case or not self.marks.isdisjoint(piece):
+            return _as_bytes(self._plain(piece.decode("utf-8")))
+        plain = piece.lower()
+        word = plain.rstrip(self.own_tokens)
+        if word and word != plain and (word[-1:].isalnum() or word[-1] > 127 and _is_latin(word.decode("utf-8")[-1])):
+            signs = plain[len(word) :]
+            return (self.pieces.get(word) or self._piece(word)) + (self.pieces.get(signs) or self._piece(signs))
+        text = plain.decode("utf-8")
+        return self._word(text.lower().encode("utf-8")) if self.takes_words and _is_latin(text) else _as_bytes(self._plain(text))
+
+    def _word(self, word: bytes) -> bytes:
+        """The ids of a word of small Latin letters, straight from the merges: it needs no splitting."""
+        return _as_bytes([t.id for t in self.model.tokenize(codecs.charmap_decode(word, "strict", _BYTE_SIGNS)[0])])
 
     def decode(self, ids: bytes) -> str:
         return self.tokenizer.decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False)
@@ -168,14 +188,24 @@ def encoder(spec: str) -> Encoder:
     return Encoder(spec)
 
 
-def encode_udf(spec: str):
-    """A column function: text to ids (little-endian unsigned 32-bit integers)."""
+def _column(ids: list[bytes], spec: str, decoded: bool) -> pa.Array:
+    """``ids`` as a column, with the texts they decode to if ``decoded``."""
+    column = pa.array(ids, pa.binary())
+    return pa.StructArray.from_arrays([column, pa.array(map(encoder(spec).decode, ids), pa.string())], ["ids", "text"]) if decoded else column
+
 
-    @F.arrow_udf("binary")
+def _kind(decoded: bool) -> str:
+    return "struct<ids: binary, text: string>" if decoded else "binary"
+
+
+def encode_udf(spec: str, decoded: bool = False):
+    """A column function: text to ids (little-endian unsigned 32-bit integers), or to ids and the text they decode to."""
+
+    @F.arrow_udf(_kind(decoded))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in lean(batches):
-            slices = (texts[at : at + TEXTS_AT_ONCE].fill_null("").to_pylist() for at in range(0, len(texts), TEXTS_AT_ONCE))
-            yield pa.chunked_array([pa.array(encoder(spec).encode(s), pa.binary()) for s in slices], pa.binary()).combine_chunks()
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                yield _column(encoder(spec).encode(texts[at : at + TEXTS_AT_ONCE].fill_null("").to_pylist()), spec, decoded)
             del texts
 
     return encode
@@ -191,12 +221,19 @@ def decode(ids: Column, spec: str) -> Column:
     return text(ids)
 
 
-def encode_documents(docs: DataFrame, spec: str, text: str = "text", to: str = "token_ids", segment_chars: int = SEGMENT_CHARS) -> DataFrame:
-    """``docs`` with the ids of ``text`` in column ``to``, which replaces one of that name."""
+def encode_documents(
+    docs: DataFrame, spec: str, text: str = "text", to: str = "token_ids", segment_chars: int = SEGMENT_CHARS, back: str | None = None
+) -> DataFrame:
+    """``docs`` with the ids of ``text`` in column ``to``, which replaces one of that name.
+
+    Column ``back``, if named, gets the text that the ids decode to.  The worker that makes
+    the ids decodes them, so no second one with a tokenizer runs beside it.
+    """
     whole = F.coalesce(F.col(text), F.lit(""))
     is_long = F.length(whole) > segment_chars
-    short = docs.where(~is_long).withColumn(to, encode_udf(spec)(F.col(text)))
-    return short.unionByName(_encode_long(docs.where(is_long), spec, text, to, segment_chars))
+    short = docs.where(~is_long).withColumn(to, encode_udf(spec, back is not None)(F.col(text)))
+    coded = short.unionByName(_encode_long(docs.where(is_long), spec, text, to, segment_chars, back is not None))
+    return coded.withColumns({to: F.col(to)["ids"], back: F.col(to)["text"]}) if back else coded
 
 
 def segment_documents(docs: DataFrame, spec: str, text: str = "text", segment_chars: int = SEGMENT_CHARS) -> DataFrame:
@@ -225,13 +262,15 @@ def _code_segments(docs: DataFrame, spec: str, text: str, size: int) -> DataFram
     return whole.select("row", F.col("parts.segment").alias("segments"), F.col("parts.ids").alias("ids"))
 
 
-def _encode_long(docs: DataFrame, spec: str, text: str, to: str, size: int) -> DataFrame:
+def _encode_long(docs: DataFrame, spec: str, text: str, to: str, size: int, decoded: bool) -> DataFrame:
     """Encodes the segments of each text in parallel tasks and joins them by row."""
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf(_kind(decoded))
     def joined(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for texts, ids in lean(batches):
-            yield pa.array((encoder(spec).join_all(t.as_py(), i.as_py()) for t, i in zip(texts, ids)), pa.binary())
+            for at in range(0, len(texts), LONG_TEXTS_AT_ONCE):
+                rows = zip(*(column[at : at + LONG_TEXTS_AT_ONCE].to_pylist() for column in (texts, ids)))
+                yield _column([encoder(spec).join_all(*row) for row in rows], spec, decoded)
             del texts, ids
 
     columns = [c for c in docs.columns if c != to]
@@ -242,10 +281,10 @@ def _encode_long(docs: DataFrame, spec: str, text: str, to: str, size: int) -> D
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many ids its text has, and digests of the ids and of the text decoded from them."""
     spec = tokenizer_json()
-    coded = encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"), spec)
+    coded = encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"), spec, back="decoded")
     return coded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2(F.col("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(F.encode(decode(F.col("token_ids"), spec), "UTF-8"), 256).alias("decoded_sha256"),
+        F.sha2(F.encode(F.col("decoded"), "UTF-8"), 256).alias("decoded_sha256"),
     )
