@@ -3,6 +3,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import packing
@@ -97,3 +98,12 @@ def test_texts_are_encoded_by_the_worker_that_packs_them(spark, capsys):
     packing.pack_documents(docs, tokenizer_json()).explain()
     steps = [line for line in capsys.readouterr().out.splitlines() if "ArrowEvalPython" in line]
     assert len(steps) == 1 and "segment" in steps[0]
+
+
+def test_a_task_looks_up_its_encoder_once(monkeypatch):
+    asked, spec = [], tokenizer_json()
+    monkeypatch.setattr(packing, "encoder", lambda s: asked.append(s) or encoder(s))
+    batch = pa.RecordBatch.from_pylist([{"key": i, "segments": ["a word"], "ids": None} for i in range(600)])
+    ids = encoder(spec).encode(["a word"])[0]
+    assert list(packing._coded(iter([batch, batch]), spec, b"end.")) == [(i, ids + b"end.") for i in range(600)] * 2
+    assert len(asked) == 1

@@ -154,6 +154,16 @@ def _sequences(docs: Iterable[tuple[object, bytes]], size: int) -> Iterator[tupl
     yield from map(laid, packed(rest, size))
 
 
+def _coded(batches: Iterator[pa.RecordBatch], spec: str, end: bytes) -> Iterator[tuple[object, bytes]]:
+    """Each document's key and ids, closed by ``end``."""
+    coder = encoder(spec)
+    for batch in lean(batches):
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            for row in batch.slice(at, TEXTS_AT_ONCE).to_pylist():
+                yield row["key"], coder.whole(row["segments"], row["ids"]) + end
+        del batch
+
+
 def pack_documents(docs: DataFrame, spec: str, size: int = 2048, key: str = "doc_id", text: str = "text", end_id: int = 1) -> DataFrame:
     """Sequences of at most ``size`` tokens made of the encoded ``docs``, each closed by ``end_id``.
 
@@ -166,13 +176,6 @@ def pack_documents(docs: DataFrame, spec: str, size: int = 2048, key: str = "doc
     names = [field.name for field in piece]
     end = np.array([end_id], "<u4").tobytes()
 
-    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, bytes]]:
-        for batch in lean(batches):
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                for row in batch.slice(at, TEXTS_AT_ONCE).to_pylist():
-                    yield row["key"], encoder(spec).whole(row["segments"], row["ids"]) + end
-            del batch
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, ready = TaskContext.get().partitionId() << 33, []
 
@@ -181,7 +184,7 @@ def pack_documents(docs: DataFrame, spec: str, size: int = 2048, key: str = "doc
             pieces = pa.array([[dict(zip(names, p)) for p in window] for window in pieces], pa.list_(piece))
             return pa.RecordBatch.from_arrays([pa.array(range(first, first + len(ready)), pa.int64()), pa.array(ids, pa.binary()), pieces], ["sequence_id", "token_ids", "pieces"])
 
-        for sequence in _sequences(coded(batches), size):
+        for sequence in _sequences(_coded(batches, spec, end), size):
             ready.append(sequence)
             if len(ready) == 1024:
                 yield batch()
